@@ -34,3 +34,58 @@ def replace_table(df: DataFrame, table: str, database: str) -> DataFrame:
 def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a catalog table by bare or qualified name."""
     return spark.table(f"`{database}`.`{name}`" if database else name)
+
+
+def normalized_columns(columns: list[str]) -> list[str]:
+    """Staging column names: blanks replaced by '_', lower-cased; collisions raise."""
+    names = [c.replace(" ", "_").lower() for c in columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after normalisation: {columns}")
+    return names
+
+
+def create_table_from_schema(spark: SparkSession, schema, table: str, database: str,
+                             varchar: int = 4096) -> None:
+    """Drop and recreate an empty Parquet table shaped like ``schema``.
+
+    String columns become ``VARCHAR(varchar)``, which Spark enforces on insert.
+    """
+    ensure_database(spark, database)
+    cols = []
+    for f, name in zip(schema.fields, normalized_columns([f.name for f in schema.fields])):
+        t = f"VARCHAR({varchar})" if f.dataType.simpleString() == "string" else f.dataType.simpleString()
+        cols.append(f"`{name}` {t}")
+    qualified = f"`{database}`.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} ({', '.join(cols)}) USING parquet")
+
+
+def over_cap(df: DataFrame, cap: int):
+    """True for rows holding a string longer than ``cap`` code points."""
+    from pyspark.sql import functions as F
+
+    cond = F.lit(False)
+    for f in df.schema.fields:
+        if f.dataType.simpleString() == "string":
+            cond = cond | F.coalesce(F.char_length(F.col(f"`{f.name}`")) > cap, F.lit(False))
+    return cond
+
+
+def bulk_load(df: DataFrame, table: str, database: str, rejects_path: str, varchar: int = 4096) -> tuple[int, int]:
+    """Recreate ``table`` from ``df``'s schema and load its rows by column position.
+
+    Rows holding a string over the cap are written to ``rejects_path`` instead
+    of failing the load. The input is checkpointed once so both writes read
+    the same rows. Returns (rows loaded, rows rejected).
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    create_table_from_schema(spark, df.schema, table, database, varchar)
+    tagged = df.withColumn("_reject", over_cap(df, varchar)).checkpoint()
+    tagged.where(F.col("_reject")).drop("_reject").write.mode("overwrite").parquet(rejects_path)
+    tagged.where(~F.col("_reject")).drop("_reject").write.insertInto(f"`{database}`.`{table}`")
+    counts = tagged.groupBy("_reject").count().collect()
+    by = {r["_reject"]: r["count"] for r in counts}
+    return int(by.get(False, 0)), int(by.get(True, 0))
