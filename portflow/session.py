@@ -39,6 +39,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/portflow/{job}/{uuid.uuid4().hex}"
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path (other paths unchanged)."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
+
+
 def read_table(spark: SparkSession, root: str, name: str):
     """Scan the Parquet dataset ``<root>/<name>.parquet`` with its stored schema."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

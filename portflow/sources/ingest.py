@@ -124,27 +124,30 @@ class IngestResult:
     quarantine_path: str
 
 
-def ingest_dataset(feed_lines: DataFrame, dataset: str, out_root: str) -> IngestResult:
-    """Parse, type and publish one dataset from delivered lines.
+DATASET_FIELDS = {"crossings": CROSSINGS_FIELDS, "ports": PORTS_FIELDS}
 
-    The typed records are checkpointed once, then written twice: the loadable
-    rows replace ``<out_root>/<dataset>.parquet`` and the rest go to
-    ``<out_root>/<dataset>_quarantine.parquet`` with file, line and reason.
+
+def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
+    """Validate headers, then type one dataset's records and checkpoint them.
+
+    Nothing is written besides the checkpoint, so a refresh can prepare every
+    dataset before it overwrites any published snapshot.
     """
-    from portflow.sources.feed import file_headers
     from portflow.session import checkpoint_root
+    from portflow.sources.feed import file_headers
 
-    spark = feed_lines.sparkSession
-    checkpoint_root(spark)
+    if dataset not in DATASET_FIELDS:
+        raise ValueError(f"unknown dataset {dataset!r}")
+    checkpoint_root(feed_lines.sparkSession)
     if dataset == "crossings":
-        fields = CROSSINGS_FIELDS
         check_headers(file_headers(feed_lines), dataset, EXPECTED_HEADERS["crossings"])
-    elif dataset == "ports":
-        fields = PORTS_FIELDS
-    else:
-        raise ValueError(f"unknown dataset {dataset!r}")
-    typed = typed_records(classified_records(feed_lines), dataset, fields).checkpoint()
-    names = [f.name for f in fields]
+    return typed_records(classified_records(feed_lines), dataset, DATASET_FIELDS[dataset]).checkpoint()
+
+
+def publish_dataset(typed: DataFrame, dataset: str, out_root: str) -> IngestResult:
+    """Replace ``<out_root>/<dataset>.parquet`` with the loadable rows; quarantine the rest."""
+    spark = typed.sparkSession
+    names = [f.name for f in DATASET_FIELDS[dataset]]
     snapshot_path = f"{out_root.rstrip('/')}/{dataset}.parquet"
     quarantine_path = f"{out_root.rstrip('/')}/{dataset}_quarantine.parquet"
     (typed.where(F.col("reason").isNull()).select("file_name", "line_no", *names)
@@ -155,6 +158,16 @@ def ingest_dataset(feed_lines: DataFrame, dataset: str, out_root: str) -> Ingest
                         snapshot_path, quarantine_path)
 
 
+def ingest_dataset(feed_lines: DataFrame, dataset: str, out_root: str) -> IngestResult:
+    """Parse, type and publish one dataset from delivered lines.
+
+    The typed records are checkpointed once, then written twice: the loadable
+    rows replace ``<out_root>/<dataset>.parquet`` and the rest go to
+    ``<out_root>/<dataset>_quarantine.parquet`` with file, line and reason.
+    """
+    return publish_dataset(prepare_dataset(feed_lines, dataset), dataset, out_root)
+
+
 def infer_types(fields: DataFrame) -> DataFrame:
     """Infer a type per (dataset, column_name) from all values, as a schema-less ingest would.
 
