@@ -64,21 +64,39 @@ def fetch_sources(manifest: DataFrame, landing_root: str, parallelism: int | Non
     return landed.checkpoint()
 
 
-def read_landed_lines(spark, paths: dict[str, str]) -> DataFrame:
-    """Physical lines of landed files as ``(file_name, line_no, line)``.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
-    Line numbers need each line's position in its file. ``zipWithIndex`` gets
-    it in two distributed passes (count the lines of every split, then number
-    them from the split's offset), so a large file is still read in parallel.
+def read_landed_lines(spark, paths: dict[str, str]) -> DataFrame:
+    """Physical lines of landed files as ``(file_name, line_no, line)``, all JVM-side.
+
+    The text source splits each file into blocks read in parallel and only
+    breaks lines at ``\\n``, so a carriage return stays in its line. A line's
+    number is the count of lines in the file's earlier blocks plus its
+    position within its block: positions come from
+    ``monotonically_increasing_id`` (consecutive within a block), block order
+    from ``_metadata.file_block_start``. The per-block counts form a small
+    table (one row per block) that is broadcast once its size is checked.
+    ``file_name`` is the landed name, which is the delivered name.
     """
-    sc = spark.sparkContext
-    rdds = []
-    for file_name, path in sorted(paths.items()):
-        numbered = sc.textFile(path).zipWithIndex()
-        rdds.append(numbered.map(lambda t, f=file_name: (f, t[1] + 1, t[0])))
-    if not rdds:
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    if not paths:
         return spark.createDataFrame([], "file_name string, line_no long, line string")
-    return spark.createDataFrame(sc.union(rdds), "file_name string, line_no long, line string")
+    raw = (spark.read.option("lineSep", "\n").text(sorted(paths.values()))
+           .select(F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "_block", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    if blocks.count() <= MAX_BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
+    numbered = raw.join(blocks, ["file_name", "_block"])
+    return numbered.select("file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+                           "line")
 
 
 def manifest_paths(report: DataFrame) -> dict[str, str]:
