@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from portflow.functions.shares import share_of
 from portflow.functions.text import fold_measure
 from portflow.operators.latest import latest_per_key
+from portflow.operators.ranking import dense_rank_desc
 from portflow.operators.series import with_month
 from portflow.plans.marts import crossing_codes, port_tonnage, with_port_type
 from portflow.session import read_table
@@ -90,11 +91,14 @@ def tonnage_change_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def port_rank_by_tonnage(spark: SparkSession, root: str) -> DataFrame:
-    """Dense rank of ports by total tonnage within each report year."""
+    """Dense rank of ports by total tonnage within each report year.
+
+    Only a few report years exist, so ranking is spread over value ranges of
+    each year instead of one sorting task per year.
+    """
     d = _ports(spark, root).where(F.col("total").isNotNull()).select("port", "port_name", "year", "total").distinct()
-    w = Window.partitionBy("year").orderBy(F.desc("total"))
-    return d.select("year", "port", "port_name", "total",
-                    F.dense_rank().over(w).cast("int").alias("tonnage_rank"))
+    ranked = dense_rank_desc(d, ["year"], "total", "tonnage_rank")
+    return ranked.select("year", "port", "port_name", "total", "tonnage_rank")
 
 
 def exposed_border_port_trends(spark: SparkSession, root: str, min_share: float = 0.5) -> DataFrame:

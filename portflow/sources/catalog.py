@@ -75,17 +75,18 @@ def bulk_load(df: DataFrame, table: str, database: str, rejects_path: str, varch
     """Recreate ``table`` from ``df``'s schema and load its rows by column position.
 
     Rows holding a string over the cap are written to ``rejects_path`` instead
-    of failing the load. The input is checkpointed once so both writes read
-    the same rows. Returns (rows loaded, rows rejected).
+    of failing the load. The tagged input is persisted so both writes and the
+    counts read it once. Returns (rows loaded, rows rejected).
     """
     from pyspark.sql import functions as F
 
     spark = df.sparkSession
     checkpoint_root(spark)
     create_table_from_schema(spark, df.schema, table, database, varchar)
-    tagged = df.withColumn("_reject", over_cap(df, varchar)).checkpoint()
+    tagged = df.withColumn("_reject", over_cap(df, varchar)).persist()
     tagged.where(F.col("_reject")).drop("_reject").write.mode("overwrite").parquet(rejects_path)
     tagged.where(~F.col("_reject")).drop("_reject").write.insertInto(f"`{database}`.`{table}`")
     counts = tagged.groupBy("_reject").count().collect()
+    tagged.unpersist()
     by = {r["_reject"]: r["count"] for r in counts}
     return int(by.get(False, 0)), int(by.get(True, 0))

@@ -128,10 +128,12 @@ DATASET_FIELDS = {"crossings": CROSSINGS_FIELDS, "ports": PORTS_FIELDS}
 
 
 def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
-    """Validate headers, then type one dataset's records and checkpoint them.
+    """Validate headers, then type one dataset's records (persisted for the two writes).
 
-    Nothing is written besides the checkpoint, so a refresh can prepare every
-    dataset before it overwrites any published snapshot.
+    Nothing is written, so a refresh can validate every dataset before it
+    overwrites any published snapshot. The typed rows are kept in the
+    executors' memory and disk; a lost executor's share is recomputed from
+    the input.
     """
     from portflow.session import checkpoint_root
     from portflow.sources.feed import file_headers
@@ -141,7 +143,7 @@ def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
     checkpoint_root(feed_lines.sparkSession)
     if dataset == "crossings":
         check_headers(file_headers(feed_lines), dataset, EXPECTED_HEADERS["crossings"])
-    return typed_records(classified_records(feed_lines), dataset, DATASET_FIELDS[dataset]).checkpoint()
+    return typed_records(classified_records(feed_lines), dataset, DATASET_FIELDS[dataset]).persist()
 
 
 def publish_dataset(typed: DataFrame, dataset: str, out_root: str) -> IngestResult:
@@ -154,6 +156,7 @@ def publish_dataset(typed: DataFrame, dataset: str, out_root: str) -> IngestResu
      .write.mode("overwrite").parquet(snapshot_path))
     (typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "raw")
      .write.mode("overwrite").parquet(quarantine_path))
+    typed.unpersist()
     return IngestResult(spark.read.parquet(snapshot_path), spark.read.parquet(quarantine_path),
                         snapshot_path, quarantine_path)
 
@@ -161,7 +164,7 @@ def publish_dataset(typed: DataFrame, dataset: str, out_root: str) -> IngestResu
 def ingest_dataset(feed_lines: DataFrame, dataset: str, out_root: str) -> IngestResult:
     """Parse, type and publish one dataset from delivered lines.
 
-    The typed records are checkpointed once, then written twice: the loadable
+    The typed records are computed once (persisted), then written twice: the loadable
     rows replace ``<out_root>/<dataset>.parquet`` and the rest go to
     ``<out_root>/<dataset>_quarantine.parquet`` with file, line and reason.
     """

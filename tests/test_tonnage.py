@@ -17,3 +17,18 @@ NAMES = [
 def test_tonnage_matches_sql(spark, name, data):
     root = sf_dir(data)
     assert_same_bag(getattr(tonnage, name)(spark, root), reference_sql(name), root)
+
+
+def test_dense_rank_matches_window_with_many_ties(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from portflow.operators.ranking import dense_rank_desc
+
+    # Made-up values with heavy ties, NULLs and three groups.
+    rows = [(g, i, (i * 37) % 101 if i % 13 else None) for g in range(3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g int, id int, v long")
+    got = dense_rank_desc(df, ["g"], "v", "r", n_ranges=16)
+    w = Window.partitionBy("g").orderBy(F.desc("v"))
+    exp = df.withColumn("r", F.when(F.col("v").isNotNull(), F.dense_rank().over(w)).cast("int"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.select(*got.columns).collect()))
