@@ -1,6 +1,7 @@
 """Laws of the reporting tables on generated crossings and port rows, and plan checks."""
 
 import contextlib
+import datetime as dt
 import io
 
 from hypothesis import given, settings
@@ -22,8 +23,8 @@ codes = st.sampled_from([101, 202, 303, None])
 dates = st.sampled_from(["Jan 2024", "JAN 2024", " Feb 2024", "2024-01", "Jan 24", "January 2024", None])
 measures = st.sampled_from(["Trucks", "Buses", "TRUCKS", None])
 values = st.one_of(st.none(), st.integers(min_value=-5, max_value=10_000))
-stamps = st.datetimes(min_value=__import__("datetime").datetime(2024, 1, 1),
-                      max_value=__import__("datetime").datetime(2024, 1, 3))
+stamps = st.datetimes(min_value=dt.datetime(2024, 1, 1),
+                      max_value=dt.datetime(2024, 1, 3))
 crossing_rows = st.lists(st.tuples(names, st.just("North"), codes, st.just("Northern Border"), dates,
                                    measures, values, st.just(45.0), st.just(-70.0), stamps),
                          min_size=0, max_size=40)
