@@ -25,19 +25,26 @@ def load_staging_tables(spark: SparkSession, root: str, database: str = STAGING_
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_rejected bigint")
 
 
-def export_partitioned(crossings: DataFrame, path: str, files_per_partition: int = 4) -> DataFrame:
+def export_partitioned(crossings: DataFrame, path: str, rows_per_file: int = 2_000_000) -> DataFrame:
     """Write crossings into ``path`` partitioned by year and month of the parsed month.
 
     Only partitions present in the input are replaced (dynamic partition
     overwrite), so a rerun rewrites the same partitions instead of adding rows.
-    Rows are spread over ``files_per_partition`` writers per month by a hash
-    of the row, so no single task writes a whole month. Returns the rows per
-    written partition, read back from the folder.
+    Each month is spread over as many writers as its row count needs at
+    ``rows_per_file`` rows per file (from a per-month count, one row per
+    month, broadcast), so a large month is written by many tasks and a small
+    one by one. Returns the rows per written partition, read back.
     """
     m = parse_month("date")
     out = crossings.withColumn("year", F.year(m)).withColumn("month", F.month(m))
-    spread = F.pmod(F.xxhash64(*crossings.columns), F.lit(files_per_partition))
-    (out.repartition("year", "month", spread)
+    sizes = out.groupBy(F.col("year").alias("_y"), F.col("month").alias("_m")).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files"))
+    n_months = sizes.count()
+    sized = out.join(F.broadcast(sizes) if n_months <= 1_000_000 else sizes,
+                     F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")), "left")
+    sized = sized.drop("_y", "_m")
+    spread = F.pmod(F.xxhash64(*crossings.columns), F.col("_files"))
+    (sized.repartition("year", "month", spread).drop("_files")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
     back = crossings.sparkSession.read.schema(out.schema).parquet(path)
