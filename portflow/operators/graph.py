@@ -1,12 +1,21 @@
-"""Connected components of a bipartite graph, by distributed min-label propagation.
-
-Left nodes carry a numeric id; right nodes link them. Each round pushes the
-smallest left id across every edge (left -> right -> left) with two
-join-and-aggregate steps, so a component's label becomes the smallest left id
-it contains. Rounds stop when no label changes; the number of rounds is
-bounded by the graph's diameter, not its size. Labels are checkpointed every
-round so the lineage stays one round deep and a lost executor recomputes at
-most one round.
+"""Connected components of a bipartite graph with the large-star / small-star algorithm.
+
+Left nodes carry a numeric id (a port code); right nodes (names) get ids above
+every possible left id, so the smallest id of any component containing a left
+node is a left id. The edge list is then rewritten by alternating two
+distributed steps (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014):
+
+* large-star: every node links its larger neighbours to the smallest id in
+  its neighbourhood;
+* small-star: every node links itself and its smaller neighbours to the
+  smallest of them.
+
+Both are a group-by and a join over the edge list, the number of edges never
+grows, and the rounds needed grow with the logarithm of the component size,
+not with its diameter. At the fixed point every node points at its
+component's smallest id. Edges are checkpointed every round so lineage stays
+one round deep.
 """
 
 from __future__ import annotations
@@ -16,21 +25,54 @@ from pyspark.sql import functions as F
 
 from portflow.session import checkpoint_root
 
+RIGHT_ID_BASE = 1 << 62
+
+
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    sym = _both_ways(e)
+    m = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    out = sym.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return out.where(F.col("u") != F.col("v")).distinct()
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    sym = _both_ways(e)
+    smaller = sym.where(F.col("v") < F.col("u"))
+    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    to_min = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    self_to_min = m.select("u", F.col("m").alias("v"))
+    out = to_min.unionByName(self_to_min)
+    return out.where(F.col("u") != F.col("v")).distinct()
+
+
+def _canonical(e: DataFrame) -> DataFrame:
+    return e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Return ``(left, component_id)`` for every left node of ``edges``."""
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct().checkpoint()
-    labels = e.select("_l").distinct().withColumn("_lab", F.col("_l")).checkpoint()
+def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 64) -> DataFrame:
+    """Return ``(left, component_id)`` for every left node; the id is the component's smallest left id."""
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    pairs = edges.select(F.col(left).cast("long").alias("_l"), F.col(right).alias("_r")).distinct()
+    right_ids = (pairs.select("_r").distinct()
+                 .withColumn("_rid", F.lit(RIGHT_ID_BASE) + F.monotonically_increasing_id())
+                 .checkpoint())
+    e = (pairs.join(right_ids, "_r").select(F.col("_l").alias("u"), F.col("_rid").alias("v"))
+         .transform(_canonical).checkpoint())
     for _ in range(max_rounds):
-        right_lab = e.join(labels, "_l").groupBy("_r").agg(F.min("_lab").alias("_lab"))
-        new = (e.join(right_lab, "_r").groupBy("_l").agg(F.min("_lab").alias("_lab"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("_lab", "_old"), "_l")
-                   .where(F.col("_lab") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        nxt = _canonical(_small_star(_large_star(e))).checkpoint()
+        same = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
+        e = nxt
+        if same:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("_l").alias(left), F.col("_lab").alias("component_id"))
+    # At the fixed point each edge joins a node to its component's smallest id.
+    label = _both_ways(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component_id"))
+    lefts = pairs.select(F.col("_l").alias("u")).distinct()
+    return (lefts.join(label, "u", "left")
+            .select(F.col("u").alias(left), F.coalesce("component_id", "u").alias("component_id")))

@@ -97,15 +97,21 @@ def check_headers(headers: DataFrame, dataset: str, required: list[str]) -> None
         raise ValueError(f"{dataset} files without expected columns: {detail}")
 
 
-def typed_records(classified: DataFrame, dataset: str, fields: list[Field]) -> DataFrame:
+def typed_records(classified: DataFrame, dataset: str, fields: list[Field],
+                  normalized_names: bool = False) -> DataFrame:
     """Typed rows of one dataset with a quarantine ``reason`` (NULL when loadable).
 
+    Fields are found by header name, exactly or, with ``normalized_names``,
+    after lower-casing and replacing blanks with '_' on both sides.
     Output: file_name, line_no, one column per field, reason, raw.
     """
     recs = classified.where((dataset_of("file_name") == dataset) & F.col("kind").isin("good", "ragged"))
+    if normalized_names:
+        recs = recs.withColumn("header", F.transform("header", lambda h: F.lower(F.regexp_replace(h, " ", "_"))))
     cols, checks = [], []
     for f in fields:
-        pos = F.array_position("header", F.lit(f.header))
+        name = normalize_header(f.header) if normalized_names else f.header
+        pos = F.array_position("header", F.lit(name))
         raw = missing_to_null(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))))
         value, ok = _typed(raw, f.kind)
         cols.append(value.alias(f.name))
@@ -143,7 +149,9 @@ def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
     checkpoint_root(feed_lines.sparkSession)
     if dataset == "crossings":
         check_headers(file_headers(feed_lines), dataset, EXPECTED_HEADERS["crossings"])
-    return typed_records(classified_records(feed_lines), dataset, DATASET_FIELDS[dataset]).persist()
+    # Crossings fields are matched by their exact header; ports by the normalised column name.
+    return typed_records(classified_records(feed_lines), dataset, DATASET_FIELDS[dataset],
+                         normalized_names=(dataset == "ports")).persist()
 
 
 def publish_dataset(typed: DataFrame, dataset: str, out_root: str) -> IngestResult:

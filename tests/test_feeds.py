@@ -206,3 +206,14 @@ def _scratch():
     if not _SCRATCH:
         _SCRATCH.append(tempfile.mkdtemp(prefix="portflow-feed-"))
     return _SCRATCH[0]
+
+
+def test_ports_fields_match_normalised_header_names(spark, scratch_dir):
+    from portflow.sources.ingest import ingest_dataset
+
+    # Made-up ports file whose header differs from the published one only in case and order.
+    lines = [("ports.x.csv", 1, "port name,Port,YEAR,total,FOREIGN,DOMESTIC,IMPORTS,EXPORTS,LATITUDE1,LONGITUDE1"),
+             ("ports.x.csv", 2, '"Port of A, XX",0101,2023,10.0,5,5,NA,1,1.5,2.5')]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    got = ingest_dataset(df, "ports", scratch_dir).snapshot.collect()
+    assert [tuple(r) for r in got] == [("ports.x.csv", 2, 101, "Port of A, XX", 2023, 10, 5, 5, None, 1, 1.5, 2.5)]

@@ -75,3 +75,16 @@ def test_components_link_codes_through_shared_names(spark):
 
     got = {r.port_code: r.component_id for r in connected_components(edges, "port_code", "name").collect()}
     assert got == {1: 1, 2: 1, 4: 1, 3: 3}
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain 1 - a1 - 2 - a2 - 3 ... : one component whose id is the smallest code.
+    n = 200
+    rows = [(i, f"n{i}") for i in range(1, n + 1)] + [(i + 1, f"n{i}") for i in range(1, n)]
+    rows += [(1000 + i, f"z{i // 2}") for i in range(6)]
+    edges = spark.createDataFrame(rows, "port_code long, name string")
+    from portflow.operators.graph import connected_components
+
+    got = {r.port_code: r.component_id for r in connected_components(edges, "port_code", "name").collect()}
+    assert all(got[i] == 1 for i in range(1, n + 1))
+    assert got[1000] == got[1001] == 1000 and got[1002] == got[1003] == 1002 and got[1004] == 1004
