@@ -72,8 +72,13 @@ def unquote(field: Column) -> Column:
 
 
 def parse_record(text) -> Column:
-    """Fields of one record text, unquoted."""
-    return F.transform(split_fields(text), unquote)
+    """Fields of one record text, unquoted.
+
+    Records without any double quote (nearly all) are split with a plain
+    comma split; only quoted records pay for the quote-aware expression.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(F.instr(c, '"') > 0, F.transform(split_fields(c), unquote)).otherwise(F.split(c, ",", -1))
 
 
 def assemble_records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
