@@ -13,7 +13,8 @@ Beyond", 2014):
 
 Both are a group-by and a join over the edge list, the number of edges never
 grows, and the rounds needed grow with the logarithm of the component size,
-not with its diameter. At the fixed point every node points at its
+not with its diameter. Rounds stop once the edges form a star forest (every
+child has one parent, no parent is a child): then every node points at its
 component's smallest id. Edges are checkpointed every round so lineage stays
 one round deep.
 """
@@ -53,6 +54,15 @@ def _canonical(e: DataFrame) -> DataFrame:
     return e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every child has one parent and no parent is a child: the components are final."""
+    if e.groupBy("u").count().where(F.col("count") > 1).limit(1).count() > 0:
+        return False
+    parents = e.select(F.col("v").alias("x"))
+    children = e.select(F.col("u").alias("x"))
+    return parents.join(children, "x", "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 64) -> DataFrame:
     """Return ``(left, component_id)`` for every left node; the id is the component's smallest left id."""
     spark = edges.sparkSession
@@ -63,14 +73,12 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
                  .checkpoint())
     e = (pairs.join(right_ids, "_r").select(F.col("_l").alias("u"), F.col("_rid").alias("v"))
          .transform(_canonical).checkpoint())
-    for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(e))).checkpoint()
-        same = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
-        e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        e = _canonical(_small_star(_large_star(e))).checkpoint()
+        rounds += 1
     # At the fixed point each edge joins a node to its component's smallest id.
     label = _both_ways(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component_id"))
     lefts = pairs.select(F.col("_l").alias("u")).distinct()
