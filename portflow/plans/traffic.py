@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from portflow.functions.dates import month_index, parse_month
 from portflow.functions.text import fold_measure, fold_name
-from portflow.operators.series import (gaps, monthly_totals, series_window, trailing,
+from portflow.operators.series import (gaps, monthly_totals, trailing,
                                        value_months_back, with_month)
 from portflow.session import read_table
 
