@@ -26,7 +26,7 @@ def parse_month(date_text) -> Column:
     t = F.trim(_col(date_text))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
                              F.lower(F.substring(t, 1, 3))).cast("int")
-    year = F.substring(t, 5, 4).cast("int")
+    year = F.substring(t, 5, 4).try_cast("int")
     ok = t.rlike(MONTH_TEXT_PATTERN) & (month > 0) & (year >= 1)
     return F.when(ok, F.make_date(year, month, F.lit(1)))
 
