@@ -40,7 +40,7 @@ def export_partitioned(crossings: DataFrame, path: str, rows_per_file: int = 2_0
     sizes = out.groupBy(F.col("year").alias("_y"), F.col("month").alias("_m")).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files"))
     n_months = sizes.count()
-    sized = out.join(F.broadcast(sizes) if n_months <= 1_000_000 else sizes,
+    sized = out.join(F.broadcast(sizes) if n_months <= 100_000 else sizes,
                      F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")), "left")
     sized = sized.drop("_y", "_m")
     spread = F.pmod(F.xxhash64(*crossings.columns), F.col("_files"))

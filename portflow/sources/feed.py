@@ -125,7 +125,8 @@ def assemble_records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> D
     return single.unionByName(glued)
 
 
-MAX_BROADCAST_FILES = 100_000
+# Header rows are short text; 20,000 of them stay well under the broadcast budget.
+MAX_BROADCAST_FILES = 20_000
 
 
 def file_headers(feed_lines: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def fetch_sources(manifest: DataFrame, landing_root: str, parallelism: int | Non
     return landed.checkpoint()
 
 
-MAX_BROADCAST_SPLITS = 1_000_000
+# One row of three numbers and a name per block; 200,000 blocks is about 100 TB of text.
+MAX_BROADCAST_SPLITS = 200_000
 
 
 def read_landed_lines(spark, paths: dict[str, str]) -> DataFrame:
