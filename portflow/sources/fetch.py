@@ -64,8 +64,9 @@ def fetch_sources(manifest: DataFrame, landing_root: str, parallelism: int | Non
     return landed.checkpoint()
 
 
-# One row of three numbers and a name per block; 200,000 blocks is about 100 TB of text.
-MAX_BROADCAST_SPLITS = 200_000
+# One row (file name and three numbers, about 100 bytes) per read block; a million
+# blocks of 128 MB cover about 128 TB of text and broadcast about 100 MB.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_landed_lines(spark, paths: dict[str, str]) -> DataFrame:
