@@ -89,3 +89,23 @@ def test_components_on_a_long_chain(spark):
     got = {r.port_code: r.component_id for r in connected_components(edges, "port_code", "name").collect()}
     assert all(got[i] == 1 for i in range(1, n + 1))
     assert got[1000] == got[1001] == 1000 and got[1002] == got[1003] == 1002 and got[1004] == 1004
+
+
+def test_name_history_merge_closes_period_on_new_name(spark):
+    import datetime as dt
+
+    from portflow.plans.names import merge_name_history, replace_code_rows
+
+    d = dt.date
+    # Made-up dominant names: code 1 keeps "A" for two months, then a later delivery brings "B".
+    first = spark.createDataFrame([(1, d(2024, 1, 1), "A"), (1, d(2024, 2, 1), "A"), (2, d(2024, 1, 1), "X")],
+                                  "port_code long, month_year date, port_name string")
+    second = spark.createDataFrame([(1, d(2024, 3, 1), "B"), (1, d(2024, 5, 1), "B")],
+                                   "port_code long, month_year date, port_name string")
+    store, periods = merge_name_history(None, first)
+    dim = replace_code_rows(None, periods)
+    store, periods = merge_name_history(store, second)
+    dim = replace_code_rows(dim, periods)
+    got = sorted(tuple(r) for r in dim.select("port_code", "port_name", "valid_from", "valid_to", "n_months").collect())
+    assert got == [(1, "A", d(2024, 1, 1), d(2024, 2, 1), 2), (1, "B", d(2024, 3, 1), d(2024, 5, 1), 2),
+                   (2, "X", d(2024, 1, 1), d(2024, 1, 1), 1)]
