@@ -147,6 +147,8 @@ def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
     if dataset not in DATASET_FIELDS:
         raise ValueError(f"unknown dataset {dataset!r}")
     checkpoint_root(feed_lines.sparkSession)
+    # Same files as "name before the first dot equals dataset", written so the scan can skip the rest.
+    feed_lines = feed_lines.where(F.col("file_name").startswith(f"{dataset}."))
     if dataset == "crossings":
         check_headers(file_headers(feed_lines), dataset, EXPECTED_HEADERS["crossings"])
     # Crossings fields are matched by their exact header; ports by the normalised column name.
