@@ -1,9 +1,10 @@
-"""Connected components of a bipartite graph with the large-star / small-star algorithm.
+"""Connected components with the large-star / small-star algorithm.
 
-Left nodes carry a numeric id (a port code); right nodes (names) get ids above
-every possible left id, so the smallest id of any component containing a left
-node is a left id. The edge list is then rewritten by alternating two
-distributed steps (Kiveris et al., "Connected Components in MapReduce and
+``smallest_reachable`` takes edges between numeric ids. ``connected_components``
+takes a bipartite graph: its left nodes carry a numeric id (a port code); right
+nodes (names) get ids above every possible left id, so the smallest id of any
+component containing a left node is a left id. The edge list is rewritten by
+alternating two distributed steps (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014):
 
 * large-star: every node links its larger neighbours to the smallest id in
@@ -63,6 +64,23 @@ def _is_star_forest(e: DataFrame) -> bool:
     return parents.join(children, "x", "left_semi").limit(1).count() == 0
 
 
+def smallest_reachable(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Return ``(u, component_id)``: the smallest id each node of the edges ``(u, v)`` reaches.
+
+    Both columns are longs. A node without any edge to another one is not returned.
+    """
+    checkpoint_root(edges.sparkSession)
+    e = edges.where(F.col("u") != F.col("v")).transform(_canonical).checkpoint()
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        e = _canonical(_small_star(_large_star(e))).checkpoint()
+        rounds += 1
+    # At the fixed point each edge joins a node to its component's smallest id.
+    return _both_ways(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component_id"))
+
+
 def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 64) -> DataFrame:
     """Return ``(left, component_id)`` for every left node; the id is the component's smallest left id."""
     spark = edges.sparkSession
@@ -71,16 +89,8 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
     right_ids = (pairs.select("_r").distinct()
                  .withColumn("_rid", F.lit(RIGHT_ID_BASE) + F.monotonically_increasing_id())
                  .checkpoint())
-    e = (pairs.join(right_ids, "_r").select(F.col("_l").alias("u"), F.col("_rid").alias("v"))
-         .transform(_canonical).checkpoint())
-    rounds = 0
-    while not _is_star_forest(e):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-        e = _canonical(_small_star(_large_star(e))).checkpoint()
-        rounds += 1
-    # At the fixed point each edge joins a node to its component's smallest id.
-    label = _both_ways(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component_id"))
+    label = smallest_reachable(pairs.join(right_ids, "_r").select(F.col("_l").alias("u"), F.col("_rid").alias("v")),
+                               max_rounds)
     lefts = pairs.select(F.col("_l").alias("u")).distinct()
     return (lefts.join(label, "u", "left")
             .select(F.col("u").alias(left), F.coalesce("component_id", "u").alias("component_id")))
