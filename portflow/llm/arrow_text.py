@@ -126,7 +126,5 @@ def binaries(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 
 def unpacked(column: pa.Array, kind) -> np.ndarray:
-    """The values of all rows of a binary column (or of a column of binary lists) in a row; null rows have none."""
-    if pa.types.is_list(column.type):
-        column = column.flatten()
+    """The values of all rows of a binary column in a row; null rows have none."""
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)

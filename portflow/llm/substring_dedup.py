@@ -32,27 +32,39 @@ from pyspark.sql import functions as F
 
 from portflow.llm.arrow_text import Words, binaries, find_words, mix, row_slices, text_bytes, unpacked, windows
 
-_DEALT = "bucket int, ids binary, counts binary, keys binary"
+_PACKED = "bucket int, ids binary, counts binary, keys binary"
 _ONE = np.uint64(1)
 
 
-def _deal(ids: np.ndarray, row: np.ndarray, key: np.ndarray, buckets: int, kind) -> pa.RecordBatch:
-    """Pack keys (lowest bit: key of the index) into one row per hash bucket, grouped by document inside it."""
-    bucket = (((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
-    order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
-    bucket, row, key = bucket[order], row[order], key[order]
+def _pack(bucket: np.ndarray, doc: np.ndarray, key: np.ndarray, kind) -> pa.RecordBatch:
+    """Pack keys into one row per bucket, grouped by document inside it; keys of a document come in a row."""
+    order = np.argsort(bucket.astype(np.uint16) if len(bucket) and bucket.max() < 1 << 16 else bucket, kind="stable")
+    bucket, doc, key = bucket[order], doc[order], key[order]
     fresh = np.ones(len(key), bool)
-    fresh[1:] = (bucket[1:] != bucket[:-1])
+    fresh[1:] = bucket[1:] != bucket[:-1]
     cuts = np.append(np.flatnonzero(fresh), len(key))
-    fresh[1:] |= row[1:] != row[:-1]
+    fresh[1:] |= doc[1:] != doc[:-1]
     runs = np.append(np.flatnonzero(fresh), len(key))
     run_cuts = np.searchsorted(runs, cuts)
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[cuts[:-1]], pa.int32()), binaries(ids[row[runs[:-1]]], run_cuts),
+        [pa.array(bucket[cuts[:-1]], pa.int32()), binaries(doc[runs[:-1]], run_cuts),
          binaries(np.diff(runs).astype(np.uint32), run_cuts), binaries(key.astype(kind), cuts)],
         ["bucket", "ids", "counts", "keys"])
 
 
+def _unpack(batches: Iterator[pa.RecordBatch], kind) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the key of every entry of a partition."""
+    parts = [(np.repeat(unpacked(b.column("ids"), np.int64), unpacked(b.column("counts"), np.uint32)),
+              unpacked(b.column("keys"), kind)) for b in batches]
+    doc, key = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0, kind)), *parts))
+    return doc, key
+
+
+def _slot(values: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each 64-bit hash, by its high bits."""
+    return (((values >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+
+
 def _read(part: pa.RecordBatch) -> tuple[np.ndarray, Words]:
     return part.column("id").to_numpy(zero_copy_only=False), find_words(*text_bytes(part.column("text")))
 
@@ -60,7 +72,7 @@ def _read(part: pa.RecordBatch) -> tuple[np.ndarray, Words]:
 def _known(keys: np.ndarray, row: np.ndarray, part: pa.RecordBatch, kind) -> np.ndarray:
     """Which keys their own row's list of found keys holds; found keys lack the lowest bit."""
     found = part.column("found")
-    counts = np.array([sum(map(len, x)) if x else 0 for x in found.to_pylist()], np.int64) // np.dtype(kind).itemsize
+    counts = np.array([len(x or b"") for x in found.to_pylist()], np.int64) // np.dtype(kind).itemsize
     owner = np.repeat(np.arange(len(counts)), counts)
     salt = mix(np.arange(part.num_rows, dtype=np.uint64) + _ONE)
     wanted = np.unique(unpacked(found, kind).astype(np.uint64) ^ salt[owner])
@@ -81,17 +93,15 @@ def _anchors(batches: Iterator[pa.RecordBatch], block: int, buckets: int) -> Ite
             at = np.flatnonzero(words.room()[:len(keys)] >= block)
             row = words.rows()[at]
             indexed = (at - words.offsets[row]) % block == 0
-            yield _deal(ids, row, keys[at] & ~_ONE | indexed.astype(np.uint64), buckets, np.uint32)
+            yield _pack(_slot(keys[at], buckets), ids[row], keys[at] & ~_ONE | indexed.astype(np.uint64), np.uint32)
 
 
-def _matches(batches: Iterator[pa.RecordBatch], kind, both: bool) -> Iterator[pa.RecordBatch]:
-    """Keys of one hash bucket that an earlier document has in the index; with ``both``, for that document too."""
-    parts = [(np.repeat(unpacked(b.column("ids"), np.int64), unpacked(b.column("counts"), np.uint32)),
-              unpacked(b.column("keys"), kind)) for b in batches]
-    if not parts:
-        return
-    doc, key = (np.concatenate(x) for x in zip(*parts))
-    del parts
+def _matches(batches: Iterator[pa.RecordBatch], kind, both: bool, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Keys of one hash bucket that an earlier document has in the index, packed for their documents.
+
+    With ``both``, the earlier documents get them too.
+    """
+    doc, key = _unpack(batches, kind)
     bare, indexed = key >> 1, (key & 1).astype(bool)
     order = np.argsort(bare[indexed], kind="stable")
     known, owner = bare[indexed][order], doc[indexed][order]
@@ -109,9 +119,18 @@ def _matches(batches: Iterator[pa.RecordBatch], kind, both: bool) -> Iterator[pa
     hit = np.flatnonzero(hit)
     hit = hit[np.argsort(doc[hit], kind="stable")]
     if len(hit):
-        ids = doc[hit]
-        cuts = np.append(np.flatnonzero(np.append(True, ids[1:] != ids[:-1])), len(hit))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[cuts[:-1]]), binaries(bare[hit], cuts)], ["id", "found"])
+        yield _pack(_slot(mix(doc[hit].view(np.uint64)), buckets), doc[hit], bare[hit], kind)
+
+
+def _gather(batches: Iterator[pa.RecordBatch], kind) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its keys."""
+    doc, key = _unpack(batches, kind)
+    order = np.argsort(doc, kind="stable")
+    doc, key = doc[order], key[order]
+    first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[:len(doc)])
+    for a in range(0, len(first), 10_000):
+        cuts = np.append(first, len(doc))[a:a + 10_001]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[cuts[:-1]]), binaries(key[cuts[0]:cuts[-1]], cuts - cuts[0])], ["id", "found"])
 
 
 def _extend(batches: Iterator[pa.RecordBatch], block: int, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -126,7 +145,7 @@ def _extend(batches: Iterator[pa.RecordBatch], block: int, window: int, buckets:
             reach = window - block + 1
             at = np.flatnonzero((near[reach:reach + len(full)] > near[:len(full)]) & (words.room()[:len(full)] >= window))
             if len(at):
-                yield _deal(ids, row[at], full[at] | _ONE, buckets, np.uint64)
+                yield _pack(_slot(full[at], buckets), ids[row[at]], full[at] | _ONE, np.uint64)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -175,15 +194,17 @@ def dedup_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = rows.where("id is not null")
 
-    def exchange(dealt: DataFrame, kind, both: bool) -> DataFrame:
-        return (dealt.repartitionById(buckets, F.col("bucket"))
-                .mapInArrow(partial(_matches, kind=kind, both=both), "id long, found binary")
-                .groupBy("id").agg(F.collect_list("found").alias("found")))
+    def exchange(packed: DataFrame, kind, both: bool) -> DataFrame:
+        return (packed.repartitionById(buckets, F.col("bucket"))
+                .mapInArrow(partial(_matches, kind=kind, both=both, buckets=buckets), _PACKED)
+                .repartitionById(buckets, F.col("bucket")).mapInArrow(partial(_gather, kind=kind), "id long, found binary"))
 
-    anchors = known.mapInArrow(partial(_anchors, block=block, buckets=buckets), _DEALT)
+    anchors = known.mapInArrow(partial(_anchors, block=block, buckets=buckets), _PACKED)
     shared = exchange(anchors, np.uint32, True)
-    extended = known.join(shared, "id").mapInArrow(partial(_extend, block=block, window=window, buckets=buckets), _DEALT)
+    extended = known.join(shared, "id").mapInArrow(partial(_extend, block=block, window=window, buckets=buckets), _PACKED)
     repeats = exchange(extended, np.uint64, False)
-    cut = rows.join(repeats, "id", "left").mapInArrow(
-        partial(_cut, window=window), "id long, n_words long, removed array<struct<start: long, end: long>>, text string")
+    # The join reads the same shuffled documents as the one before; rows without an id take part in neither.
+    matched = known.join(repeats, "id", "left").unionByName(rows.where("id is null").withColumn("found", F.lit(None).cast("binary")))
+    cut = matched.mapInArrow(partial(_cut, window=window),
+                             "id long, n_words long, removed array<struct<start: long, end: long>>, text string")
     return cut.withColumnsRenamed({"id": id_column, "text": text_column})
