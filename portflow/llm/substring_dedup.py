@@ -66,7 +66,7 @@ def _slot(values: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _read(part: pa.RecordBatch) -> tuple[np.ndarray, Words]:
-    return part.column("id").to_numpy(zero_copy_only=False), find_words(*text_bytes(part.column("text")))
+    return part.column("id").to_numpy(zero_copy_only=False), find_words(*text_bytes(part.column("body")))
 
 
 def _known(keys: np.ndarray, row: np.ndarray, part: pa.RecordBatch, kind) -> np.ndarray:
@@ -87,7 +87,7 @@ def _known(keys: np.ndarray, row: np.ndarray, part: pa.RecordBatch, kind) -> np.
 def _anchors(batches: Iterator[pa.RecordBatch], block: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Every rolling run of ``block`` words as a probe; those at block bounds are index entries too."""
     for batch in batches:
-        for part in row_slices(batch):
+        for part in row_slices(batch, "body"):
             ids, words = _read(part)
             keys = windows(words.hash, block)
             at = np.flatnonzero(words.room()[:len(keys)] >= block)
@@ -136,7 +136,7 @@ def _gather(batches: Iterator[pa.RecordBatch], kind) -> Iterator[pa.RecordBatch]
 def _extend(batches: Iterator[pa.RecordBatch], block: int, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The full windows around each anchor that another document shares."""
     for batch in batches:
-        for part in row_slices(batch):
+        for part in row_slices(batch, "body"):
             ids, words = _read(part)
             keys, row = windows(words.hash, block), words.rows()
             hit = _known(keys, row[:len(keys)], part, np.uint32)
@@ -151,7 +151,7 @@ def _extend(batches: Iterator[pa.RecordBatch], block: int, window: int, buckets:
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Merge repeating windows into spans and drop the words under them."""
     for batch in batches:
-        for part in row_slices(batch):
+        for part in row_slices(batch, "body"):
             _, words = _read(part)
             full, row = windows(words.hash, window), words.rows()
             repeats = _known(full, row[:len(full)], part, np.uint64) & (words.room()[:len(full)] >= window)
@@ -166,7 +166,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             base = words.offsets[row[starts]] if len(starts) else starts
             spans = pa.StructArray.from_arrays([pa.array(starts - base, pa.int64()), pa.array(ends - base, pa.int64())], ["start", "end"])
             texts = []
-            for text, a, b in zip(part.column("text").to_pylist(), words.offsets[:-1], words.offsets[1:]):
+            for text, a, b in zip(part.column("body").to_pylist(), words.offsets[:-1], words.offsets[1:]):
                 kept = (text or "").encode().split()
                 texts.append(b" ".join(compress(kept, ~gone[a:b]) if gone[a:b].any() else kept))
             yield pa.RecordBatch.from_arrays(
@@ -191,7 +191,7 @@ def dedup_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: st
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     block = (window + 1) // 2
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("body"))
     known = rows.where("id is not null")
 
     def exchange(packed: DataFrame, kind, both: bool) -> DataFrame:
