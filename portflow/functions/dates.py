@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec"]
 
-MONTH_TEXT_PATTERN = "^[A-Za-z]{3} [0-9]{4}$"
+MONTH_TEXT_PATTERN = "^[A-Za-z]{3} [0-9]{4}\\z"
 
 
 def _col(c) -> Column:

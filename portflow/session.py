@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,6 +54,20 @@ def read_table(spark: SparkSession, root: str, name: str):
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema, source: str = "parquet") -> DataFrame | None:
+    """Scan ``path``, or return None if nothing was ever written there.
+
+    Only a missing path means "nothing yet": any other error must stop the job,
+    since a writer that took it for an empty table would drop what is stored.
+    """
+    try:
+        return spark.read.schema(schema).format(source).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def sql_string(value: str) -> str:
     """Quote a value as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

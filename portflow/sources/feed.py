@@ -1,16 +1,16 @@
 """Delivered CSV files, one row per physical line, turned back into CSV records.
 
 Input: ``(file_name, line_no, line)``. A record normally is one line, but a
-quoted field may hold a newline, so a record can span lines. Whether a line
-starts a record depends on the parity of all double quotes before it in its
-file: a prefix scan. A whole file never passes through one task: lines are cut
-into blocks of ``BLOCK_LINES``; each block's quote parity is summed by an
-aggregate, a small per-file window over block totals gives each block its
-carry-in, and a window within each block finishes the scan. Only lines of
-multi-line records are shuffled again to be glued together.
-
-Fields are split JVM-side with a quote-aware regular expression and unquoted
-(``""`` inside a quoted field reads as one quote). No Python runs per line.
+quoted field may hold a newline, so a record can span lines. A quote opens a
+field only at the field's start; elsewhere it is text. Whether a line starts a
+record therefore depends on the lines before it: a prefix scan over the state
+"inside a quoted field". For each line with a quote, its effect on that state is
+worked out for both possible states before it. Only these effects are scanned,
+first within blocks of ``BLOCK_LINES`` and then over blocks, so a whole file
+never passes through one task, and the text of ordinary records isn't shuffled.
+
+Fields are matched JVM-side with regular expressions and unquoted (``""`` inside
+a quoted field reads as one quote). No Python runs per line.
 """
 
 from __future__ import annotations
@@ -22,8 +22,13 @@ BLOCK_LINES = 65536
 
 BOM = "﻿"
 
-# Commas outside double quotes: followed by an even number of quotes up to the end.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# The inside of a quoted field, up to its closing quote or the end of the text.
+QUOTED = '[^"]*+(?:""[^"]*+)*+'
+# A whole field; text may follow a closing quote.
+FIELD = f'(?:"{QUOTED}"[^,]*+|[^",][^,]*+|)'
+# A line that ends inside a quoted field, if it starts outside one or inside one.
+OPENS = f'^(?:{FIELD},)*+"{QUOTED}\\z'
+STAYS_OPEN = f'^{QUOTED}(?:\\z|"[^,]*+,(?:{FIELD},)*+"{QUOTED}\\z)'
 
 # Default missing-value tokens of the ingest, matched exactly.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null",
@@ -59,16 +64,15 @@ def clean_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def split_fields(text) -> Column:
-    """Split a CSV record into raw fields at commas outside quotes."""
+    """Split a CSV record into raw fields at commas outside quoted fields."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.split(c, FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(f',("{QUOTED}(?:"[^,]*+|\\z)|[^,]*+)'), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
-    """A quoted field's content with doubled quotes read as one; others unchanged."""
-    quoted = field.rlike('(?s)^".*"$')
-    content = F.regexp_replace(F.regexp_extract(field, '(?s)^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, content).otherwise(field)
+    """A quoted field's content with doubled quotes read as one, and any text after it; others unchanged."""
+    content = F.regexp_replace(F.regexp_extract(field, f'^"({QUOTED})', 1), '""', '"')
+    return F.when(field.startswith('"'), F.concat(content, F.regexp_extract(field, f'(?s)^"{QUOTED}"(.*)\\z', 1))).otherwise(field)
 
 
 def parse_record(text) -> Column:
@@ -81,44 +85,60 @@ def parse_record(text) -> Column:
     return F.when(F.instr(c, '"') > 0, F.transform(split_fields(c), unquote)).otherwise(F.split(c, ",", -1))
 
 
+def _scan(effects: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add ``was_0`` and ``was_1``: the state before each row if the state before its group is 0 or 1.
+
+    ``to_0`` and ``to_1`` are the states after the row for either state before it.
+    The last row that forces a state decides, and rows since then that swap it.
+    """
+    group = Window.partitionBy(*keys).orderBy(order)
+    swaps = F.when((F.col("to_0") == 1) & (F.col("to_1") == 0), 1).otherwise(0)
+    rows = effects.withColumn("_swaps", F.sum(swaps).over(group.rowsBetween(Window.unboundedPreceding, 0)))
+    forced = F.when(F.col("to_0") == F.col("to_1"), F.struct(F.col("to_0").alias("state"), F.col("_swaps").alias("swaps")))
+    rows = rows.withColumn("_forced", F.last(forced, ignorenulls=True).over(group.rowsBetween(Window.unboundedPreceding, -1)))
+    before = F.col("_swaps") - swaps
+
+    def state(start: int) -> Column:
+        return ((F.coalesce(F.col("_forced.state"), F.lit(start)) + before - F.coalesce(F.col("_forced.swaps"), F.lit(0))) % 2).cast("int")
+
+    return rows.withColumn("was_0", state(0)).withColumn("was_1", state(1)).drop("_swaps", "_forced")
+
+
+def spanning_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """First and last line of every record that spans lines: ``file_name``, ``start``, ``end``.
+
+    ``end`` is null if a quoted field is never closed: the rest of the file is one record.
+    """
+    text = F.col("text")
+    effects = (lines.where(F.instr("text", '"') > 0)
+               .select("file_name", "line_no", F.floor((F.col("line_no") - 1) / block_lines).alias("_b"),
+                       text.rlike(OPENS).cast("int").alias("to_0"), text.rlike(STAYS_OPEN).cast("int").alias("to_1")))
+    scanned = _scan(effects, ["file_name", "_b"], "line_no")
+    after = [F.when(F.col(was) == 1, F.col("to_1")).otherwise(F.col("to_0")) for was in ("was_0", "was_1")]
+    blocks = scanned.groupBy("file_name", "_b").agg(F.max_by(after[0], "line_no").alias("to_0"), F.max_by(after[1], "line_no").alias("to_1"))
+    blocks = _scan(blocks, ["file_name"], "_b").select("file_name", "_b", F.col("was_0").alias("_carry"))
+    was = F.when(F.col("_carry") == 1, F.col("was_1")).otherwise(F.col("was_0"))
+    now = F.when(F.col("was") == 1, F.col("to_1")).otherwise(F.col("to_0"))
+    turns = scanned.join(blocks, ["file_name", "_b"]).withColumn("was", was).withColumn("now", now).where(F.col("was") != F.col("now"))
+    following = F.lead("line_no").over(Window.partitionBy("file_name").orderBy("line_no"))
+    return turns.withColumn("end", following).where(F.col("now") == 1).select("file_name", F.col("line_no").alias("start"), "end")
+
+
 def assemble_records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Glue physical lines into CSV records.
 
     Output: ``file_name``, ``line_no`` (first physical line of the record) and
     ``text`` (its lines joined by newlines, carriage returns removed).
     """
-    lines = clean_lines(feed_lines)
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    lines = lines.select("file_name", "line_no", "text",
-                         (quotes % 2).cast("int").alias("_p"),
-                         F.floor((F.col("line_no") - 1) / block_lines).cast("long").alias("_b"))
-
-    # Carry-in per block: quote parity of all earlier blocks of the file.
-    blocks = lines.groupBy("file_name", "_b").agg((F.sum("_p") % 2).cast("int").alias("_bp"))
-    by_file = Window.partitionBy("file_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file_name", "_b",
-                           (F.coalesce(F.sum("_bp").over(by_file), F.lit(0)) % 2).cast("int").alias("_carry"))
-
-    in_block = Window.partitionBy("file_name", "_b").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.join(blocks, ["file_name", "_b"])
-    open_before = ((F.col("_carry") + F.coalesce(F.sum("_p").over(before), F.lit(0))) % 2) == 1
-    lines = lines.withColumn("_open", open_before)
-    # A record ends on this line when the quote state is closed after it.
-    closes = ((F.col("_open").cast("int") + F.col("_p")) % 2) == 0
-    single = lines.where(~F.col("_open") & closes).select("file_name", "line_no", "text")
-
-    multi = lines.where(F.col("_open") | ~closes)
-    start = F.when(~F.col("_open"), F.col("line_no"))
-    multi = multi.withColumn("_start", F.max(start).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    # A record that began in an earlier block: carry its start line forward.
-    carry_start = multi.groupBy("file_name", "_b").agg(F.max(start).alias("_ls"))
-    carry_start = carry_start.select(
-        "file_name", "_b", F.max("_ls").over(Window.partitionBy("file_name").orderBy("_b")
-                                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_start"))
-    multi = multi.join(carry_start, ["file_name", "_b"], "left")
-    multi = multi.withColumn("_rec", F.coalesce("_start", "_prev_start"))
-    glued = (multi.groupBy("file_name", "_rec")
+    lines = clean_lines(feed_lines).select("file_name", "line_no", "text")
+    spans = spanning_records(lines, block_lines)
+    last = feed_lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
+    parts = (spans.join(last, "file_name")
+             .select("file_name", F.col("start").alias("_rec"),
+                     F.explode(F.sequence("start", F.coalesce("end", "_last"))).alias("line_no")))
+    placed = lines.join(parts, ["file_name", "line_no"], "left")
+    single = placed.where(F.col("_rec").isNull()).select("file_name", "line_no", "text")
+    glued = (placed.where(F.col("_rec").isNotNull()).groupBy("file_name", "_rec")
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
              .select("file_name", F.col("_rec").alias("line_no"),
                      F.concat_ws("\n", F.transform("_parts", lambda p: p["text"])).alias("text")))

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, dataset_of,
                                    missing_to_null)
 
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-INTEGER_WITH_ZERO_FRACTION = "^[+-]?[0-9]+(\\.0*)?$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOLEAN_PATTERN = "(?i)^(true|false)$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
+INTEGER_WITH_ZERO_FRACTION = "^[+-]?[0-9]+(\\.0*)?\\z"
+DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+BOOLEAN_PATTERN = "(?i)^(true|false)\\z"
 
 
 @dataclass(frozen=True)
