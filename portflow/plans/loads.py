@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from portflow.sources.catalog import REPORTING_DATABASE, STAGING_DATABASE, repla
 from portflow.sources.feed import dataset_of
 from portflow.sources.fetch import fetch_sources, manifest_paths, read_landed_lines
 from portflow.sources.ingest import CROSSINGS_FIELDS, prepare_dataset, publish_dataset
-from portflow.session import read_table, work_dir
+from portflow.session import read_if_present, read_table, store_dir
 
 SNAPSHOT_TABLES = {"crossings": "crossings", "ports": "ports"}
+DONE_SCHEMA = "file_name string, n_rows long"
 MART_TABLES = ["port_tonnage", "port_monthly_traffic", "port_description"]
 
 
@@ -23,8 +22,7 @@ def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, pub
     """Monthly refresh: fetch every source, publish snapshots, restage, rebuild the marts.
 
     Order matters for safety: every file is fetched and both datasets are
-    parsed, typed and header-checked (checkpointed) before any snapshot or
-    table is overwritten. Every write replaces, so a repeated run leaves the
+    header-checked, parsed and typed before any snapshot or table is overwritten. Every write replaces, so a repeated run leaves the
     same tables. Returns (table_name, n_rows) after the run.
     """
     report = fetch_sources(manifest, landing_root)
@@ -34,6 +32,8 @@ def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, pub
         raise RuntimeError(f"files not landed: {sorted(expected - set(paths))}")
     lines = read_landed_lines(spark, paths)
     prepared = {ds: prepare_dataset(lines.where(dataset_of("file_name") == ds), ds) for ds in SNAPSHOT_TABLES}
+    for typed in prepared.values():
+        typed.count()  # a record that can't be read stops the refresh here, with every table as it was
 
     staged = {}
     for ds, table in SNAPSHOT_TABLES.items():
@@ -55,59 +55,59 @@ def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, pub
 class RestartableCrossingsLoad:
     """Append crossings files in publication order to a target, resuming after a stop.
 
-    ``target/`` is a Parquet table partitioned by ``file_name``; ``done/``
-    holds one small JSON record per finished file. A file's rows are written
-    with dynamic partition overwrite, which replaces whatever a stopped run
-    left in that file's partition, and only then is the file recorded as
-    done. A new run skips recorded files and loads the rest, so any sequence
-    of stops and restarts ends with every file's rows exactly once.
+    ``target/`` and ``quarantine/`` are Parquet tables partitioned by
+    ``file_name``; ``done/`` holds one small JSON record per finished file.
+    Pending files are loaded in groups, so the number of Spark jobs doesn't grow
+    with the number of files. A group's rows are written with dynamic partition
+    overwrite, which replaces whatever a stopped run left of its files, and only
+    then are its files recorded as done. A new run skips recorded files and loads
+    the rest, so any sequence of stops and restarts ends with every file's rows
+    exactly once.
     """
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, group_files: int = 1000):
         self.spark = spark
         self.store = store.rstrip("/")
+        self.group_files = group_files
         self.target = f"{self.store}/target"
+        self.quarantine = f"{self.store}/quarantine"
         self.done_path = f"{self.store}/done"
 
-    def done(self) -> dict[str, dict]:
-        try:
-            rows = self.spark.read.json(self.done_path).collect()
-        except Exception:
-            return {}
-        return {r.file_name: r.asDict() for r in rows}
+    def _done(self) -> DataFrame:
+        done = read_if_present(self.spark, self.done_path, DONE_SCHEMA, "json")
+        return self.spark.createDataFrame([], DONE_SCHEMA) if done is None else done
 
     def pending(self, feed_files: DataFrame) -> list:
-        files = (feed_files.where(F.col("dataset") == "crossings")
-                 .select("file_name", "published_at").orderBy("published_at", "file_name").collect())
-        done = self.done()
-        return [f for f in files if f.file_name not in done]
-
-    def load_file(self, feed_lines: DataFrame, file_name: str) -> int:
-        lines = feed_lines.where(F.col("file_name") == file_name)
-        typed = prepare_dataset(lines, "crossings")
-        names = [f.name for f in CROSSINGS_FIELDS]
-        (typed.where(F.col("reason").isNull()).select("line_no", *names, "file_name")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(self.target))
-        n = self.spark.read.parquet(self.target).where(F.col("file_name") == file_name).count()
-        record = {"file_name": file_name, "n_rows": n}
-        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
-            .write.mode("append").text(self.done_path)
-        return n
+        """Files not loaded yet, in publication order; only their names reach the driver."""
+        return (feed_files.where(F.col("dataset") == "crossings").select("file_name", "published_at")
+                .join(self._done(), "file_name", "left_anti").orderBy("published_at", "file_name").collect())
+
+    def load_files(self, feed_lines: DataFrame, file_names: list[str]) -> None:
+        """Load a group of files and record them together; a file without a good record counts 0 rows."""
+        typed = prepare_dataset(feed_lines.where(F.col("file_name").isin(file_names)), "crossings")
+        try:
+            good, names = F.col("reason").isNull(), [f.name for f in CROSSINGS_FIELDS]
+            for rows, path in ((typed.where(good).select("line_no", *names, "file_name"), self.target),
+                               (typed.where(~good).select("line_no", "reason", "raw", "file_name"), self.quarantine)):
+                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("file_name").parquet(path))
+            counts = typed.groupBy("file_name").agg(F.count(F.when(good, 1)).alias("n_rows"))
+            listed = self.spark.createDataFrame([(f,) for f in file_names], "file_name string")
+            (listed.join(counts, "file_name", "left").select("file_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+             .coalesce(1).write.mode("append").json(self.done_path))
+        finally:
+            typed.unpersist()
 
     def run(self, feed_files: DataFrame, feed_lines: DataFrame, max_files: int | None = None) -> int:
         """Load pending files in order (at most ``max_files``); return how many were loaded."""
-        todo = self.pending(feed_files)
-        if max_files is not None:
-            todo = todo[:max_files]
-        for f in todo:
-            self.load_file(feed_lines, f.file_name)
+        todo = [f.file_name for f in self.pending(feed_files)][:max_files]
+        for start in range(0, len(todo), self.group_files):
+            self.load_files(feed_lines, todo[start:start + self.group_files])
         return len(todo)
 
     def report(self, feed_files: DataFrame) -> DataFrame:
         """One row per finished file: file_name, published_at and rows stored."""
-        done = self.spark.read.json(self.done_path).select("file_name", F.col("n_rows").cast("bigint"))
-        return (done.join(feed_files.select("file_name", "published_at"), "file_name")
+        return (self._done().join(feed_files.select("file_name", "published_at"), "file_name")
                 .select("file_name", "published_at", "n_rows"))
 
     def rows(self) -> DataFrame:
@@ -115,8 +115,8 @@ class RestartableCrossingsLoad:
 
 
 def restartable_feed_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load every delivered crossings file in publication order; rows stored per file."""
-    job = RestartableCrossingsLoad(spark, work_dir(spark, "restartable_feed_load"))
+    """Load the delivered crossings files that earlier runs haven't loaded; rows stored per file."""
+    job = RestartableCrossingsLoad(spark, store_dir(spark, "restartable_feed_load", root))
     files = read_table(spark, root, "feed_files")
     job.run(files, read_table(spark, root, "feed_lines"))
     return job.report(files)

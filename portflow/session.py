@@ -9,6 +9,7 @@ useless to executors on other hosts.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/portflow/{job}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The lasting folder of ``job`` for the inputs under ``root``: a later run finds what earlier ones stored."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/portflow/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def local_path(uri: str) -> str:
     """A ``file:`` URI as a plain path (other paths unchanged)."""
     if uri.startswith("file://"):

@@ -149,9 +149,12 @@ def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
     checkpoint_root(feed_lines.sparkSession)
     # Same files as "name before the first dot equals dataset", written so the scan can skip the rest.
     feed_lines = feed_lines.where(F.col("file_name").startswith(f"{dataset}."))
-    if dataset == "crossings":
-        check_headers(file_headers(feed_lines), dataset, EXPECTED_HEADERS["crossings"])
     # Crossings fields are matched by their exact header; ports by the normalised column name.
+    headers, required = file_headers(feed_lines), EXPECTED_HEADERS[dataset]
+    if dataset == "ports":
+        headers = headers.withColumn("header", F.transform("header", lambda h: F.lower(F.regexp_replace(h, " ", "_"))))
+        required = [normalize_header(h) for h in required]
+    check_headers(headers, dataset, required)
     return typed_records(classified_records(feed_lines), dataset, DATASET_FIELDS[dataset],
                          normalized_names=(dataset == "ports")).persist()
 
