@@ -1,24 +1,27 @@
-"""Models over the monthly series: forecasts, anomaly scores, port profiles, code crosswalk.
+"""Models over the monthly series: forecasts, nowcasts, level shifts, anomaly scores, port profiles, code crosswalk.
 
-All four are built from per-series or per-port aggregates, so the raw table is
-read once and reduced before any model work. Fitting is done with window
-aggregates (least squares from running sums, medians for robust baselines)
-or Spark ML, never by collecting a series to the driver.
+All are built from per-series or per-port aggregates, so the raw table is
+read once and reduced before any model work. Fitting is done with aggregates
+(least squares, medians for robust baselines), with pandas on one series of
+months at a time, or with Spark ML, never by collecting a series to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portflow.functions.dates import month_from_index, month_index
+from portflow.functions.dates import month_from_index, month_index, utc_date, utc_micros
 from portflow.functions.text import nfc
 from portflow.operators.geo import nearest, within_radius
-from portflow.operators.series import monthly_totals
+from portflow.operators.series import monthly_totals, value_months_back
 from portflow.plans.geo import crossing_sites, port_sites
+from portflow.plans.history import merge_latest, traffic_vintages
 from portflow.plans.tonnage import latest_reports
 from portflow.plans.traffic import MEASURES
-from portflow.session import read_table
+from portflow.session import checkpoint_root, read_table
 
 SERIES = ["port_code", "measure"]
 
@@ -27,70 +30,171 @@ def _crossings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crossing_counts")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with NULL matching NULL (a NULL measure is a series of its own)."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+def current_totals(crossings: DataFrame, keys: tuple[str, ...] = ("port_code", "measure")) -> DataFrame:
+    """Monthly totals of the current state: revisions replace what they revise, and spellings of a measure are one.
+
+    Rows with NULL in ``keys``, value or month are left out.
+    """
+    current = merge_latest(None, crossings).withColumn("measure", F.lower(F.trim("measure")))
+    return monthly_totals(current, keys, (*keys, "value"))
 
 
 # ---------------------------------------------------------------- forecast
 
-def seasonal_factors(totals: DataFrame) -> DataFrame:
-    """Per series and calendar month: mean of that month over the series mean (1 when flat)."""
-    t = totals.withColumn("moy", F.month("month_year"))
-    per = t.groupBy(*SERIES, "moy").agg(F.sum("total_count").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*SERIES)
-    overall = F.sum("_s").over(w) / F.sum("_n").over(w)
-    factor = F.when(overall > 0, (F.col("_s") / F.col("_n")) / overall).otherwise(F.lit(1.0))
-    return per.select(*SERIES, "moy", factor.cast("double").alias("seasonal"))
+def forecast_series(totals: DataFrame, horizon: int = 3, trend_months: int = 36, level_months: int = 12,
+                    keys: list[str] = SERIES, first_month: Column | None = None) -> DataFrame:
+    """Forecast ``horizon`` months from ``first_month`` on for every series.
+
+    ``first_month`` is a date that is the same for all rows of a series; without
+    it, forecasts start after the latest month of ``totals``. Counts without their
+    season (a calendar month's mean over the series' mean) get a least-squares
+    trend over the last ``trend_months`` calendar months and a level from the last
+    ``level_months``. The forecast is (level + slope * months ahead) * season, at
+    least zero; the trend is carried on for two years at most. NULL keys form
+    series of their own. A series' window holds one row per reported month.
+    """
+    series, season = Window.partitionBy(*keys), Window.partitionBy(*keys, F.month("month_year"))
+    if first_month is None:
+        newest = totals.agg(F.max("month_year").alias("m"))
+        first_month = F.add_months(newest.scalar(), 1)
+    mean = F.avg("total_count").over(series)
+    t = totals.withColumn("x", month_index("month_year").cast("double")).withColumn("_first", month_index(first_month))
+    t = t.withColumn("seasonal", F.when(mean > 0, F.avg("total_count").over(season) / mean).otherwise(F.lit(1.0)))
+    t = t.withColumn("y", F.when(F.col("seasonal") > 0, F.col("total_count") / F.col("seasonal")).otherwise(F.col("total_count").cast("double")))
+    t = t.withColumn("last_x", F.max("x").over(series))
+    recent = F.col("x") > F.col("last_x") - trend_months
+    newest = F.col("x") > F.col("last_x") - level_months
+    fit = t.groupBy(*keys).agg(
+        F.coalesce(F.regr_slope(F.when(recent, F.col("y")), F.when(recent, F.col("x"))), F.lit(0.0)).alias("slope"),
+        F.avg(F.when(newest, F.col("y"))).alias("level"), F.avg(F.when(newest, F.col("x"))).alias("_level_x"),
+        F.map_from_entries(F.collect_set(F.struct(F.month("month_year"), "seasonal"))).alias("_seasons"),
+        F.count("y").cast("int").alias("n_history"), F.max("month_year").alias("last_month"), F.first("_first").alias("_first"))
+    ahead = fit.withColumn("_idx", F.explode(F.sequence(F.col("_first"), F.col("_first") + horizon - 1)))
+    ahead = ahead.withColumn("month_year", month_from_index("_idx"))
+    seasonal = F.coalesce(F.try_element_at("_seasons", F.month("month_year")), F.lit(1.0))
+    base = F.col("level") + F.col("slope") * F.least(F.col("_idx") - F.col("_level_x"), F.lit(24.0))
+    return ahead.select(*keys, "month_year", (F.col("_idx") - F.col("_first") + 1).alias("h"),
+                        F.greatest(F.lit(0.0), base * seasonal).alias("forecast"),
+                        "level", "slope", seasonal.alias("seasonal"), "n_history", "last_month")
+
+
+def traffic_forecast(spark: SparkSession, root: str, horizon: int = 3, ended_after: int = 12) -> DataFrame:
+    """The three months after the data's last one, per port and measure, from the current state's whole history.
+
+    A series without a count in the ``ended_after`` months before has ended and gets no forecast.
+    """
+    forecast = forecast_series(current_totals(_crossings(spark, root)), horizon)
+    return forecast.where(month_index("month_year") - F.col("h") - month_index("last_month") < ended_after)
 
 
-def forecast_series(totals: DataFrame, horizon: int = 3, trend_months: int = 36,
-                    level_months: int = 12) -> DataFrame:
-    """Forecast ``horizon`` months after each series' last reported month.
+def border_measure_forecast_accuracy(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Error of the traffic forecast per border and measure, each quarter of ``year`` held out in turn.
 
-    Deseasonalised counts get a least-squares trend over the last
-    ``trend_months`` calendar months (from running sums in a RANGE window) and
-    a level from the mean of the last ``level_months``; the forecast is
-    (level + slope * months ahead of the level's centre) * seasonal factor,
-    floored at zero.
+    ``naive_error`` is that of repeating the count of 12 months earlier.
+    """
+    checkpoint_root(spark)
+    keys = ["border", "port_code", "measure"]
+    totals = current_totals(_crossings(spark, root), tuple(keys)).checkpoint()
+    quarters = F.explode(F.array(*[F.make_date(F.lit(year), F.lit(m), F.lit(1)) for m in (1, 4, 7, 10)]))
+    history = totals.withColumn("quarter_start", quarters).where(F.col("month_year") < F.col("quarter_start"))
+    forecast = forecast_series(history, keys=[*keys, "quarter_start"], first_month=F.col("quarter_start"))
+    before = value_months_back("total_count", 12, keys)
+    held_out = totals.withColumn("naive", F.coalesce(before, F.lit(0))).where(F.year("month_year") == year)
+    scored = held_out.join(forecast.select(*keys, "month_year", "quarter_start", "forecast"), [*keys, "month_year"])
+    out = scored.groupBy("border", F.col("measure").alias("cargo_type"), "quarter_start").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.sum("total_count").alias("actual_count"),
+        F.sum(F.abs(F.col("forecast") - F.col("total_count"))).alias("abs_error"),
+        F.sum(F.abs(F.col("naive") - F.col("total_count"))).alias("naive_error"))
+    return out.withColumn("error_share", F.when(F.col("actual_count") != 0, F.col("abs_error") / F.col("actual_count")))
+
+
+def nowcast_recent_months(spark: SparkSession, root: str, cutoff: str = "2026-01-01T00:00:00", year: int = 2025) -> DataFrame:
+    """Final totals to expect for the months of ``year`` from what had arrived before ``cutoff`` (UTC).
+
+    For every lateness, the months that were already older tell by which factor
+    totals grow in the next month of waiting; a recent month's total is multiplied
+    by the factors still ahead of it. The table of totals by month, measure and
+    lateness has a size set by the calendar and not by the number of records.
+    """
+    end = F.timestamp_micros(F.lit(utc_micros(cutoff)))
+    measure = F.lower(F.trim("measure"))
+    arrived = _crossings(spark, root).where((F.col("received_at") < end) & F.col("measure").isNotNull())
+    checkpoint_root(spark)
+    known = traffic_vintages(arrived, measure).checkpoint()
+    age = month_index(utc_date(F.timestamp_micros(F.lit(utc_micros(cutoff) - 1)))) - month_index("month_year")
+    following = F.lead("lateness").over(Window.partitionBy("month_year", "cargo_type").orderBy("lateness"))
+    total = F.coalesce("total_count", F.lit(0))
+    waited = (known.withColumn("_next", F.coalesce(following, age + 1)).withColumn("_total", total)
+              .withColumn("_next_total", F.coalesce(F.lead("_total").over(Window.partitionBy("month_year", "cargo_type").orderBy("lateness")), "_total"))
+              .withColumn("at", F.explode(F.sequence("lateness", F.greatest(F.col("lateness"), F.col("_next") - 1))))
+              .where(F.col("at") < age)
+              .withColumn("_later", F.when(F.col("at") == F.col("_next") - 1, F.col("_next_total")).otherwise(F.col("_total"))))
+    growth = waited.groupBy("cargo_type", "at").agg(F.sum("_total").alias("_a"), F.sum("_later").alias("_b"))
+    ahead = Window.partitionBy("cargo_type").orderBy(F.desc("at"))
+    growth = growth.select("cargo_type", "at", F.exp(F.sum(
+        F.when((F.col("_a") > 0) & (F.col("_b") > 0), F.log(F.col("_b") / F.col("_a"))).otherwise(F.lit(0.0))).over(ahead)).alias("_factor"))
+    now = (known.where((F.year("month_year") == year)).groupBy("month_year", "cargo_type")
+           .agg(F.max_by("total_count", "lateness").alias("reported_count"), F.max_by("n_known", "lateness").alias("_n"))
+           .where(F.col("_n") > 0).withColumn("at", age))
+    return now.join(growth, ["cargo_type", "at"], "left").select(
+        "month_year", "cargo_type", "reported_count", (F.col("reported_count") * F.coalesce("_factor", F.lit(1.0))).alias("estimated_count"))
+
+
+# ---------------------------------------------------------------- levels
+
+def steady_periods(counts: np.ndarray, shortest: int = 12) -> list[int]:
+    """Where the periods of a steady level start, for one series' counts in time order.
+
+    Works on logarithms, without season and with odd months drawn towards their
+    surroundings. Cuts are those with the least squared error plus a charge per
+    period, which grows with the series' noise; a period has ``shortest`` months
+    at least.
+    """
+    n = len(counts)
+    if n < 2 * shortest:
+        return [0]
+    y = np.log(np.maximum(counts.astype(float), 0.5))
+    half = shortest // 2
+
+    def around(values):
+        return np.array([np.median(values[max(0, i - half):i + half + 1]) for i in range(n)])
+
+    smooth = around(y)
+    noise = max(0.05, 1.4826 * float(np.median(np.abs(y - smooth))))
+    y = np.clip(y, smooth - 2 * noise, smooth + 2 * noise)
+    sums, squares = np.concatenate([[0], np.cumsum(y)]), np.concatenate([[0], np.cumsum(y * y)])
+    charge = 12 * noise ** 2 * np.log(n)
+    best, start = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    best[0] = -charge
+    for end in range(shortest, n + 1):
+        a = np.arange(0, end - shortest + 1)
+        cost = best[a] + charge + squares[end] - squares[a] - (sums[end] - sums[a]) ** 2 / (end - a)
+        start[end] = int(np.argmin(cost))
+        best[end] = cost[start[end]]
+    cuts = [int(start[n])]
+    while cuts[0]:
+        cuts.insert(0, int(start[cuts[0]]))
+    return cuts
+
+
+def _level_rows(series: pd.DataFrame) -> pd.DataFrame:
+    series = series.sort_values("month_year").reset_index(drop=True)
+    period = np.zeros(len(series), int)
+    season = series["total_count"].to_numpy()
+    period[steady_periods(season)] = 1
+    return (series.groupby(["port_code", "measure", np.cumsum(period)], sort=False)
+            .agg(valid_from=("month_year", "first"), valid_to=("month_year", "last"), n_months=("total_count", "size"), mean_count=("total_count", "mean"))
+            .reset_index(level=[0, 1]).rename(columns={"measure": "cargo_type"}))
+
+
+def traffic_level_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of a steady level per port and measure; a new one starts where traffic shifted lastingly.
+
+    Each group holds one row per reported month of a series.
     """
-    f = seasonal_factors(totals)
-    t = _null_safe_join(totals.withColumn("moy", F.month("month_year")), f, [*SERIES, "moy"])
-    t = t.withColumn("x", month_index("month_year").cast("double"))
-    t = t.withColumn("y", F.when(F.col("seasonal") > 0, F.col("total_count") / F.col("seasonal"))
-                     .otherwise(F.col("total_count").cast("double")))
-    order = Window.partitionBy(*SERIES).orderBy(month_index("month_year"))
-    wt = order.rangeBetween(-(trend_months - 1), 0)
-    wl = order.rangeBetween(-(level_months - 1), 0)
-    n, sx, sy = F.count("y").over(wt), F.sum("x").over(wt), F.sum("y").over(wt)
-    sxy, sxx = F.sum(F.col("x") * F.col("y")).over(wt), F.sum(F.col("x") * F.col("x")).over(wt)
-    den = n * sxx - sx * sx
-    t = t.select(*SERIES, "month_year", "x",
-                 F.when(den > 0, (n * sxy - sx * sy) / den).otherwise(F.lit(0.0)).alias("slope"),
-                 F.avg("y").over(wl).alias("level"), F.avg("x").over(wl).alias("level_x"),
-                 F.count("y").over(Window.partitionBy(*SERIES)).alias("n_history"),
-                 F.max("x").over(Window.partitionBy(*SERIES)).alias("last_x"))
-    last = t.where(F.col("x") == F.col("last_x"))
-    ahead = last.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    ahead = ahead.withColumn("_idx", (F.col("last_x") + F.col("h")).cast("int"))
-    ahead = ahead.withColumn("month_year", month_from_index("_idx")).withColumn("moy", F.month("month_year"))
-    out = _null_safe_join(ahead, f, [*SERIES, "moy"], "left")
-    seasonal = F.coalesce(F.col("seasonal"), F.lit(1.0))
-    base = F.col("level") + F.col("slope") * (F.col("_idx") - F.col("level_x"))
-    return out.select(*SERIES, "month_year", "h",
-                      F.greatest(F.lit(0.0), base * seasonal).alias("forecast"),
-                      F.col("level"), F.col("slope"), seasonal.alias("seasonal"),
-                      F.col("n_history").cast("int").alias("n_history"))
-
-
-def traffic_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
-    """Next quarter's monthly counts per port and measure from the whole history."""
-    return forecast_series(monthly_totals(_crossings(spark, root)), horizon)
+    totals = current_totals(_crossings(spark, root))
+    return totals.groupBy("port_code", "measure").applyInPandas(
+        _level_rows, "port_code long, cargo_type string, valid_from date, valid_to date, n_months int, mean_count double")
 
 
 # ---------------------------------------------------------------- anomalies
@@ -116,8 +220,8 @@ def anomaly_scores(totals: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 
 def traffic_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
-    """Every port, measure and month with its expected count and anomaly score."""
-    return anomaly_scores(monthly_totals(_crossings(spark, root)))
+    """Every port, measure and month of the current state with its expected count and anomaly score."""
+    return anomaly_scores(current_totals(_crossings(spark, root)))
 
 
 # ---------------------------------------------------------------- port profiles
@@ -164,7 +268,8 @@ def cluster_ports(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
 
 def port_profile_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Ports clustered by measure mix, size and seasonality into traffic profiles."""
-    feats = port_features(_crossings(spark, root).where(F.col("port_code").isNotNull()))
+    checkpoint_root(spark)
+    feats = port_features(_crossings(spark, root).where(F.col("port_code").isNotNull())).checkpoint()  # one row per port, read by every fitting step
     clustered = cluster_ports(feats, k)
     share_cols = [c for c in feats.columns if c.startswith("share_")]
     dominant = F.greatest(*[F.struct(F.col(c).alias("share"), F.lit(c[len("share_"):]).alias("measure"))

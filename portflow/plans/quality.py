@@ -7,14 +7,16 @@ aggregated distinct values, never on the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portflow.functions.dates import is_month_text, parse_month
+from portflow.functions.dates import is_month_text, month_index, parse_month, utc_date
 from portflow.functions.text import nfc
 from portflow.session import read_table, work_dir
 
 TEXT_CAP = 4096
+MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
+               "september", "october", "november", "december"]
 
 CROSSING_COLUMNS = ["port_name", "state", "port_code", "border", "date", "measure",
                     "value", "latitude", "longitude", "received_at"]
@@ -61,12 +63,62 @@ def quarantine_bad_crossings(spark: SparkSession, root: str) -> DataFrame:
     return quarantined.select(*CROSSING_COLUMNS, "reason")
 
 
+def other_month_text(date: Column, received_at: Column) -> Column:
+    """A month written as ``2024-01``, ``January 2024`` or ``Jan 24`` in the form ``Jan 2024``; NULL for other text.
+
+    A two-digit year is the latest one whose month isn't after the month (UTC) of ``received_at``.
+    """
+    text = F.lower(F.trim(date))
+    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    word, year = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1).try_cast("int")
+    named = F.array_position(names, word).cast("int")
+    short = F.array_position(F.transform(names, lambda m: F.substring(m, 1, 3)), word).cast("int")
+    numbered = F.substring(text, 6, 2).try_cast("int")
+    last = month_index(utc_date(received_at))
+    century = last - F.pmod(last - (year * 12 + short - 1), F.lit(1200))
+    month = (F.when(text.rlike("^[0-9]{4}-(0[1-9]|1[0-2])\\z"), F.substring(text, 1, 4).try_cast("int") * 12 + numbered - 1)
+             .when(text.rlike("^[a-z]+ [0-9]{4}\\z") & (named > 0), year * 12 + named - 1)
+             .when(text.rlike("^[a-z]{3} [0-9]{2}\\z") & (short > 0), century))
+    name = F.initcap(F.substring(F.element_at(names, (month % 12 + 1).cast("int")), 1, 3))
+    return F.concat(name, F.lit(" "), F.lpad(F.floor(month / 12).cast("string"), 4, "0"))
+
+
+def repair_quarantined(quarantined: DataFrame, clean: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Let quarantined rows count whose month is merely written in another form.
+
+    Returns (repaired, remaining, clean): the repaired rows with their date as
+    delivered in ``original_date``, those that stay in quarantine with their
+    reason, and the clean table with the repaired rows added. Both parts of the
+    quarantine are written anew from the whole of it, so a repeated run neither
+    loses nor doubles rows.
+    """
+    date = other_month_text(F.col("date"), F.col("received_at"))
+    fits = F.coalesce((F.col("reason") == "bad_date") & (F.col("value") >= 0) & date.isNotNull(), F.lit(False))
+    rows = (quarantined.withColumn("repaired", fits)
+            .withColumn("original_date", F.when(F.col("repaired"), F.col("date")))
+            .withColumn("date", F.when(F.col("repaired"), date).otherwise(F.col("date"))))
+    path = f"{out_dir}/crossings_repaired"
+    rows.write.mode("overwrite").partitionBy("repaired").parquet(path)
+    back = quarantined.sparkSession.read.schema(rows.schema).parquet(path)
+    repaired = back.where("repaired").drop("repaired", "reason")
+    return (repaired, back.where("not repaired").drop("repaired", "original_date"),
+            clean.unionByName(repaired.drop("original_date")))
+
+
+def repair_quarantined_crossings(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows that count again after their month was rewritten, with the date as delivered."""
+    out_dir = work_dir(spark, "repair_quarantined_crossings")
+    repaired, _, _ = repair_quarantined(*split_bad_crossings(_crossings(spark, root), out_dir), out_dir)
+    return repaired.select(*CROSSING_COLUMNS[:5], "original_date", *CROSSING_COLUMNS[5:])
+
+
 def crossing_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """How many crossings rows break each data-quality rule.
 
     The table is grouped once by all columns (needed anyway to count exact
     repeats); every other check is a count weighted by the group size over
-    that result, and the NFC check runs only on distinct port names.
+    that result. The NFC check runs on the distinct port names, counted
+    separately so that full rows are shuffled only once.
     """
     c = _crossings(spark, root)
     grouped = c.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -90,8 +142,7 @@ def crossing_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum(n).cast("bigint").alias("_total"),
         (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("exact_repeat"),
         *[weighted(cond).alias(name) for name, cond in checks.items()])
-    names = (grouped.where(F.col("port_name").isNotNull())
-             .groupBy("port_name").agg(F.sum(n).alias("_n")))
+    names = c.where(F.col("port_name").isNotNull()).groupBy("port_name").agg(F.count(F.lit(1)).alias("_n"))
     non_nfc = (names.where(F.col("port_name") != nfc("port_name"))
                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")))
     row = totals.withColumn("non_nfc_name", non_nfc.scalar())

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["crossing_counts", "port_trade", "feed_lines", "feed_files"]
+TABLES = ["crossing_counts", "port_trade", "feed_lines", "feed_files", "port_trade_history"]
 
 
 def duck_connect(root: str):

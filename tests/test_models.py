@@ -86,3 +86,64 @@ def test_models_run_on_odd_rows(spark, data):
     assert models.traffic_forecast(spark, root).count() > 0
     assert models.traffic_anomaly_model(spark, root).count() > 0
     assert models.port_code_crosswalk(spark, root).count() > 0
+
+
+def _crossings(spark, rows):
+    """Made-up crossings of one port: (month index from 2015, measure, value, months until received)."""
+    import datetime as dt
+
+    def row(i, measure, value, late):
+        month, got = dt.date(2015 + i // 12, i % 12 + 1, 1), i + late
+        return ("Oak", "SV", 1, "Northern Border", month.strftime("%b %Y"), measure, value, 1.0, 2.0,
+                dt.datetime(2015 + got // 12, got % 12 + 1, 14))
+    return spark.createDataFrame([row(*r) for r in rows], "port_name string, state string, port_code long, border string, date string, "
+                                 "measure string, value long, latitude double, longitude double, received_at timestamp")
+
+
+def _table(df, folder):
+    df.write.mode("overwrite").parquet(f"{folder}/crossing_counts.parquet")
+    return folder
+
+
+def test_nowcast_adds_what_usually_still_arrives(spark, scratch_dir):
+    # Each month's trucks come in two records under two names: 80 after one month, 20 after three. Buses are complete at once.
+    rows = [(i, "Trucks", 80, 1) for i in range(131)] + [(i, " trucks", 20, 3) for i in range(131)] + [(i, "Buses", 50, 1) for i in range(131)]
+    got = {(r.month_year.month, r.cargo_type): r for r in models.nowcast_recent_months(spark, _table(_crossings(spark, rows), scratch_dir)).collect()}
+    assert got[11, "buses"].estimated_count == got[11, "buses"].reported_count == 50
+    assert got[11, "trucks"].reported_count == 80 and abs(got[11, "trucks"].estimated_count - 100) < 1e-6
+    assert got[9, "trucks"].estimated_count == got[9, "trucks"].reported_count == 100
+
+
+def test_level_periods_cut_where_the_level_changes():
+    import numpy as np
+
+    season = np.tile([0.7, 0.8, 1, 1.1, 1.3, 1.4, 1.3, 1.2, 1, 0.9, 0.7, 0.6], 5)
+    cases = {  # made-up counts and where their periods start
+        "equal": ([5] * 60, [0]), "zero": ([0] * 60, [0]), "short": ([1, 900, 1], [0]),
+        "doubled": ([100] * 24 + [200] * 24, [0, 24]), "halved": ([2] * 31 + [1] * 24, [0, 31]),
+        "both": ([100] * 24 + [200] * 30 + [100] * 24, [0, 24, 54]),
+        "odd month": ([100] * 30 + [9000] + [100] * 30, [0]), "season": (list(1000 * season), [0]),
+    }
+    for name, (counts, starts) in cases.items():
+        assert models.steady_periods(np.array(counts)) == starts, name
+
+
+def test_forecasts_lie_in_the_next_quarter_and_revisions_raise_no_anomaly(spark, scratch_dir):
+    rows = [(i, "Trucks", 100, 1) for i in range(132)] + [(100, "Trucks", 101, 5)] + [(i, "Buses", 9, 1) for i in range(60)]
+    root = _table(_crossings(spark, rows), scratch_dir)
+    got = models.traffic_forecast(spark, root).orderBy("month_year").collect()
+    assert [(r.measure, str(r.month_year)) for r in got] == [("trucks", f"2026-0{m}-01") for m in (1, 2, 3)]
+    assert all(abs(r.forecast - 100) < 1 for r in got)
+    assert models.traffic_anomaly_model(spark, root).where("total_count > 150 or expected_count > 150").count() == 0
+
+
+def test_forecast_accuracy_beats_last_year(spark):
+    out = models.border_measure_forecast_accuracy(spark, sf_dir("sf0.01")).agg(F.sum("abs_error").alias("f"), F.sum("naive_error").alias("n"), F.count("*").alias("rows")).first()
+    assert out.rows > 0 and out.f < out.n, out
+
+
+def test_level_periods_hold_every_month_once(spark):
+    root = sf_dir("sf0.001")
+    out = models.traffic_level_periods(spark, root)
+    months = models.current_totals(spark.read.parquet(f"{root}/crossing_counts.parquet")).count()
+    assert out.agg(F.sum("n_months")).first()[0] == months
