@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, clean_lines, dataset_of,
                                    record_fields)
-from portflow.sources.ingest import (CROSSINGS_FIELDS, PORTS_FIELDS, infer_types, ingest_dataset)
-from portflow.session import read_table, work_dir
+from portflow.sources.ingest import (CROSSINGS_FIELDS, PORTS_FIELDS, infer_types, ingest_dataset, publish_datasets)
+from portflow.session import read_table, store_dir
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -73,16 +73,21 @@ def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_crossings_feed(spark: SparkSession, root: str) -> DataFrame:
     """Typed crossings snapshot from the delivered crossings files, bad records quarantined."""
-    result = ingest_dataset(_lines(spark, root), "crossings", work_dir(spark, "ingest_crossings_feed"))
+    result = ingest_dataset(_lines(spark, root), "crossings", store_dir(spark, "ingest_crossings_feed", root))
     return result.snapshot.select("file_name", "line_no", *[f.name for f in CROSSINGS_FIELDS])
 
 
 def ingest_ports_feed(spark: SparkSession, root: str) -> DataFrame:
     """Typed port tonnage snapshot from the delivered ports files, bad records quarantined."""
-    result = ingest_dataset(_lines(spark, root), "ports", work_dir(spark, "ingest_ports_feed"))
+    result = ingest_dataset(_lines(spark, root), "ports", store_dir(spark, "ingest_ports_feed", root))
     return result.snapshot.select("file_name", "line_no", *[f.name for f in PORTS_FIELDS])
 
 
+def publish_feed_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every delivered dataset as a typed snapshot; one row per dataset and column."""
+    return publish_datasets(_lines(spark, root), store_dir(spark, "publish_feed_datasets", root))
+
+
 def discover_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Datasets present in the delivery manifest, one per name before the first dot."""
     files = read_table(spark, root, "feed_files")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.plans.marts import port_description, port_monthly_traffic, port_tonnage
-from portflow.sources.catalog import REPORTING_DATABASE, STAGING_DATABASE, replace_table
+from portflow.sources.catalog import REPORTING_DATABASE, STAGING_DATABASE, bulk_load, replace_table, scan_table
 from portflow.sources.feed import dataset_of
 from portflow.sources.fetch import fetch_sources, manifest_paths, read_landed_lines
 from portflow.sources.ingest import CROSSINGS_FIELDS, prepare_dataset, publish_dataset
@@ -22,8 +22,9 @@ def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, pub
     """Monthly refresh: fetch every source, publish snapshots, restage, rebuild the marts.
 
     Order matters for safety: every file is fetched and both datasets are
-    header-checked, parsed and typed before any snapshot or table is overwritten. Every write replaces, so a repeated run leaves the
-    same tables. Returns (table_name, n_rows) after the run.
+    header-checked, parsed and typed before any snapshot or table is overwritten.
+    Rows with text over the staging limit are written aside. Every write replaces,
+    so a repeated run leaves the same tables. Returns (table_name, n_rows) after the run.
     """
     report = fetch_sources(manifest, landing_root)
     paths = manifest_paths(report)
@@ -38,7 +39,8 @@ def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, pub
     staged = {}
     for ds, table in SNAPSHOT_TABLES.items():
         snapshot = publish_dataset(prepared[ds], ds, publish_root).snapshot
-        staged[table] = replace_table(snapshot.drop("file_name", "line_no"), table, staging_db)
+        bulk_load(snapshot.drop("file_name", "line_no"), table, staging_db, f"{publish_root.rstrip('/')}/{ds}_too_long.parquet")
+        staged[table] = scan_table(spark, table, staging_db)
     crossings, ports = staged["crossings"], staged["ports"]
     marts = {
         "port_tonnage": port_tonnage(ports, crossings),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from portflow.functions.dates import parse_month
 from portflow.sources.catalog import STAGING_DATABASE, bulk_load
-from portflow.session import read_table, work_dir
+from portflow.session import read_table, store_dir, work_dir
 
 # Staging table fed by each published snapshot.
 STAGING_TABLES = {"crossings": "crossing_counts", "ports": "port_trade"}
@@ -56,5 +56,5 @@ def export_partitioned(crossings: DataFrame, path: str, rows_per_file: int = 2_0
 
 def crossings_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """Publish crossings as a Parquet folder partitioned by year and month."""
-    path = f"{work_dir(spark, 'crossings_partitioned_export')}/crossings_by_month"
+    path = f"{store_dir(spark, 'crossings_partitioned_export', root)}/crossings_by_month"
     return export_partitioned(read_table(spark, root, "crossing_counts"), path)

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.session import checkpoint_root, sql_string
+from portflow.session import sql_string
 
 REPORTING_DATABASE = "reporting"
 STAGING_DATABASE = "staging"
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Create ``name`` if absent, placing it on shared storage; return the name."""
-    if location is None:
-        location = f"{checkpoint_root(spark).rstrip('/')}/portflow/warehouse/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_string(location)}")
+    """Create ``name`` if absent, in the warehouse folder or at ``location``; return the name."""
+    place = f" LOCATION {sql_string(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
     return name
 
 
+def table_path(spark: SparkSession, table: str, database: str) -> str:
+    """Where a table's files lie: always the same folder, so that a session with a new catalog replaces them too."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/portflow/tables/{database}/{table}"
+
+
 def replace_table(df: DataFrame, table: str, database: str) -> DataFrame:
     """Replace a table's schema and rows with ``df``; return a scan of the new table.
 
@@ -27,7 +31,7 @@ def replace_table(df: DataFrame, table: str, database: str) -> DataFrame:
     spark = df.sparkSession
     ensure_database(spark, database)
     qualified = f"`{database}`.`{table}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    df.write.mode("overwrite").format("parquet").option("path", table_path(spark, table, database)).saveAsTable(qualified)
     return spark.table(qualified)
 
 
@@ -57,7 +61,9 @@ def create_table_from_schema(spark: SparkSession, schema, table: str, database:
         cols.append(f"`{name}` {t}")
     qualified = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} ({', '.join(cols)}) USING parquet")
+    path = table_path(spark, table, database)
+    spark.createDataFrame([], schema).toDF(*normalized_columns(schema.names)).write.mode("overwrite").parquet(path)
+    spark.sql(f"CREATE TABLE {qualified} ({', '.join(cols)}) USING parquet LOCATION {sql_string(path)}")
 
 
 def over_cap(df: DataFrame, cap: int):
@@ -75,18 +81,12 @@ def bulk_load(df: DataFrame, table: str, database: str, rejects_path: str, varch
     """Recreate ``table`` from ``df``'s schema and load its rows by column position.
 
     Rows holding a string over the cap are written to ``rejects_path`` instead
-    of failing the load. The tagged input is persisted so both writes and the
-    counts read it once. Returns (rows loaded, rows rejected).
+    of failing the load. Each write reads only its own rows, and the counts come
+    from what was written. Returns (rows loaded, rows rejected).
     """
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
-    checkpoint_root(spark)
     create_table_from_schema(spark, df.schema, table, database, varchar)
-    tagged = df.withColumn("_reject", over_cap(df, varchar)).persist()
-    tagged.where(F.col("_reject")).drop("_reject").write.mode("overwrite").parquet(rejects_path)
-    tagged.where(~F.col("_reject")).drop("_reject").write.insertInto(f"`{database}`.`{table}`")
-    counts = tagged.groupBy("_reject").count().collect()
-    tagged.unpersist()
-    by = {r["_reject"]: r["count"] for r in counts}
-    return int(by.get(False, 0)), int(by.get(True, 0))
+    too_long = over_cap(df, varchar)
+    df.where(too_long).write.mode("overwrite").parquet(rejects_path)
+    df.where(~too_long).write.insertInto(f"`{database}`.`{table}`")
+    return scan_table(spark, table, database).count(), spark.read.schema(df.schema).parquet(rejects_path).count()

@@ -11,12 +11,15 @@ field failing its type goes to quarantine with a reason instead.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, dataset_of,
-                                   missing_to_null)
+from portflow.session import checkpoint_root
+from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, dataset_of, file_headers,
+                                   missing_to_null, record_fields)
 
 INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 INTEGER_WITH_ZERO_FRACTION = "^[+-]?[0-9]+(\\.0*)?\\z"
@@ -141,9 +144,6 @@ def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
     executors' memory and disk; a lost executor's share is recomputed from
     the input.
     """
-    from portflow.session import checkpoint_root
-    from portflow.sources.feed import file_headers
-
     if dataset not in DATASET_FIELDS:
         raise ValueError(f"unknown dataset {dataset!r}")
     checkpoint_root(feed_lines.sparkSession)
@@ -207,5 +207,46 @@ def infer_types(fields: DataFrame) -> DataFrame:
     return agg.select("dataset", "column_name", inferred.alias("inferred_type"), "n_values", "n_nulls")
 
 
+def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
+    """Publish every delivered dataset, whatever its name and columns, with types inferred from its values.
+
+    Each dataset's records replace ``<out_root>/<dataset>.parquet``; its columns are
+    those of all its files (without ``Point`` for crossings), NULL where a file
+    lacks them. Records with a wrong field count go to ``<out_root>/_ragged``.
+    Returns one row per dataset and column: type, rows, NULLs and distinct values.
+    Parsed records are written once and read back, since inference and the
+    snapshots both need them; only the list of columns reaches the driver.
+    """
+    spark = feed_lines.sparkSession
+    checkpoint_root(spark)
+    records = classified_records(feed_lines).where(F.col("kind").isin("good", "ragged")).withColumn("dataset", dataset_of("file_name")).checkpoint()
+    (records.where(F.col("kind") == "ragged").select("dataset", "file_name", "line_no", F.col("text").alias("raw"))
+     .write.mode("overwrite").parquet(f"{out_root}/_ragged"))
+    columns: dict[str, list] = {}
+    for row in infer_types(record_fields(records)).orderBy("dataset", "column_name").collect():
+        if (row.dataset, row.column_name) != ("crossings", "Point"):
+            columns.setdefault(row.dataset, []).append(row)
+
+    profiles = []
+    for dataset, found in columns.items():
+        def typed(column):
+            raw = missing_to_null(F.try_element_at("fields", F.array_position("header", F.lit(column.column_name)).cast("int")))
+            known = F.when(F.array_contains("header", column.column_name), raw)
+            return (known if column.inferred_type == "string" else known.cast(column.inferred_type)).alias(column.column_name)
+
+        path = f"{out_root}/{quote(dataset, safe=' ')}.parquet"
+        (records.where((F.col("dataset") == dataset) & (F.col("kind") == "good")).select(*map(typed, found))
+         .write.mode("overwrite").parquet(path))
+        snapshot = spark.read.parquet(path).toDF(*[f"c{i}" for i in range(len(found))])
+        counts = snapshot.agg(F.count(F.lit(1)).alias("n"), *[f(f"c{i}").alias(f"{name}{i}") for i in range(len(found))
+                                                             for name, f in (("known", F.count), ("distinct", F.count_distinct))])
+        profiles.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(dataset).alias("dataset"), F.lit(c.column_name).alias("column_name"), F.lit(c.inferred_type).alias("data_type"),
+                     F.col("n").alias("n_rows"), (F.col("n") - F.col(f"known{i}")).alias("n_nulls"), F.col(f"distinct{i}").alias("n_distinct"))
+            for i, c in enumerate(found)]))))
+    empty = spark.createDataFrame([], "dataset string, column_name string, data_type string, n_rows long, n_nulls long, n_distinct long")
+    return reduce(DataFrame.unionByName, profiles, empty)
+
+
 def published_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{dataset}.parquet")
