@@ -4,13 +4,22 @@ Each manifest row names a file and its URL. The downloads run inside Spark
 tasks (``mapInPandas``), many files in parallel, each streamed in chunks to a
 temporary name beside its target and renamed into place only when complete.
 A failing URL fails its task and so the job; files landed before stay intact
-and no partial file is left under a final name. The landing root must be a
-path every executor can write (a shared mount); the worker function uses only
-the standard library so executors need nothing but Python.
+and no partial file is left under a final name. The landing root is an object
+store or HDFS address that Arrow's file systems can write, or a path shared by
+all executors.
 """
 
 from __future__ import annotations
 
+import re
+import shutil
+import urllib.request
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from portflow.session import checkpoint_root, local_path
@@ -18,34 +27,32 @@ from portflow.session import checkpoint_root, local_path
 REPORT_SCHEMA = "dataset string, file_name string, path string, n_bytes bigint"
 
 
-def _land_batches(landing_root: str, chunk_bytes: int):
-    def land(batches):
-        import os
-        import shutil
-        import urllib.request
-        import uuid
-
-        import pandas as pd
-
-        os.makedirs(landing_root, exist_ok=True)
-        for pdf in batches:
-            out = []
-            for dataset, file_name, url in zip(pdf["dataset"], pdf["file_name"], pdf["url"]):
-                if os.sep in file_name or file_name in ("", ".", ".."):
-                    raise ValueError(f"unsafe file name {file_name!r}")
-                target = os.path.join(landing_root, file_name)
-                tmp = f"{target}.{uuid.uuid4().hex}.part"
-                try:
-                    with urllib.request.urlopen(url) as src, open(tmp, "wb") as dst:
-                        shutil.copyfileobj(src, dst, chunk_bytes)
-                    os.replace(tmp, target)
-                except BaseException:
-                    if os.path.exists(tmp):
-                        os.remove(tmp)
-                    raise
-                out.append((dataset, file_name, target, os.path.getsize(target)))
-            yield pd.DataFrame(out, columns=["dataset", "file_name", "path", "n_bytes"])
-    return land
+def landing_place(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a landing root; a scheme that Arrow can't write to is an error."""
+    if "://" not in root:
+        return fs.LocalFileSystem(), local_path(root)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
+
+
+def _land_batches(batches: Iterator[pd.DataFrame], root: str, chunk_bytes: int) -> Iterator[pd.DataFrame]:
+    store, folder = landing_place(root)
+    store.create_dir(folder, recursive=True)
+    for files in batches:
+        sizes = []
+        for file_name, url in zip(files["file_name"], files["url"]):
+            if "/" in file_name or file_name in ("", ".", ".."):
+                raise ValueError(f"unsafe file name {file_name!r}")
+            part = f"{folder}/{file_name}.{uuid.uuid4().hex}.part"
+            try:
+                with urllib.request.urlopen(url) as source, store.open_output_stream(part) as target:
+                    shutil.copyfileobj(source, target, chunk_bytes)
+                sizes.append(store.get_file_info(part).size)
+                store.move(part, f"{folder}/{file_name}")
+            except BaseException:
+                if store.get_file_info(part).type != fs.FileType.NotFound:
+                    store.delete_file(part)
+                raise
+        yield files[["dataset", "file_name"]].assign(path=[f"{root}/{f}" for f in files["file_name"]], n_bytes=sizes)
 
 
 def fetch_sources(manifest: DataFrame, landing_root: str, parallelism: int | None = None,
@@ -60,7 +67,10 @@ def fetch_sources(manifest: DataFrame, landing_root: str, parallelism: int | Non
     checkpoint_root(spark)
     n = parallelism or max(1, spark.sparkContext.defaultParallelism)
     rows = manifest.select("dataset", "file_name", "url").repartition(n, "file_name")
-    landed = rows.mapInPandas(_land_batches(local_path(landing_root), chunk_bytes), REPORT_SCHEMA)
+    root = landing_root.rstrip("/")
+    root = local_path(root) if root.startswith("file:") else root
+    landing_place(root)  # an unsupported place fails here, before any download
+    landed = rows.mapInPandas(partial(_land_batches, root=root, chunk_bytes=chunk_bytes), REPORT_SCHEMA)
     return landed.checkpoint()
 
 
