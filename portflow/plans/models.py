@@ -145,8 +145,8 @@ def nowcast_recent_months(spark: SparkSession, root: str, cutoff: str = "2026-01
 def steady_periods(counts: np.ndarray, shortest: int = 12) -> list[int]:
     """Where the periods of a steady level start, for one series' counts in time order.
 
-    Works on logarithms, without season and with odd months drawn towards their
-    surroundings. Cuts are those with the least squared error plus a charge per
+    Works on logarithms, with odd months and seasonal peaks drawn towards the
+    median of the year around them. Cuts are those with the least squared error plus a charge per
     period, which grows with the series' noise; a period has ``shortest`` months
     at least.
     """
@@ -154,12 +154,7 @@ def steady_periods(counts: np.ndarray, shortest: int = 12) -> list[int]:
     if n < 2 * shortest:
         return [0]
     y = np.log(np.maximum(counts.astype(float), 0.5))
-    half = shortest // 2
-
-    def around(values):
-        return np.array([np.median(values[max(0, i - half):i + half + 1]) for i in range(n)])
-
-    smooth = around(y)
+    smooth = pd.Series(y).rolling(shortest + 1, center=True, min_periods=1).median().to_numpy()
     noise = max(0.05, 1.4826 * float(np.median(np.abs(y - smooth))))
     y = np.clip(y, smooth - 2 * noise, smooth + 2 * noise)
     sums, squares = np.concatenate([[0], np.cumsum(y)]), np.concatenate([[0], np.cumsum(y * y)])
@@ -180,8 +175,7 @@ def steady_periods(counts: np.ndarray, shortest: int = 12) -> list[int]:
 def _level_rows(series: pd.DataFrame) -> pd.DataFrame:
     series = series.sort_values("month_year").reset_index(drop=True)
     period = np.zeros(len(series), int)
-    season = series["total_count"].to_numpy()
-    period[steady_periods(season)] = 1
+    period[steady_periods(series["total_count"].to_numpy())] = 1
     return (series.groupby(["port_code", "measure", np.cumsum(period)], sort=False)
             .agg(valid_from=("month_year", "first"), valid_to=("month_year", "last"), n_months=("total_count", "size"), mean_count=("total_count", "mean"))
             .reset_index(level=[0, 1]).rename(columns={"measure": "cargo_type"}))
