@@ -8,6 +8,10 @@ they match, the placeholders must also be filled consistently: a value that
 comes back in the question comes back at the same places in the document, and
 different names stay different.
 
+Capitals tell names, so a copy in other capitals is another template. Windows of
+plain lowered words are therefore looked up as well, and one of an item's windows
+is held if either form is.
+
 The benchmark is the smaller side. It is measured, cut into blocks of a bounded
 size, and each block is sent to all tasks, which scan the documents once.
 Documents are never shuffled, and a passage that many of them share costs each
@@ -23,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +46,17 @@ _KIND[0x30:0x3A] = 2
 
 
 class Template(NamedTuple):
-    """Template tokens of a batch: kind and own hash of each, its hash as a template, and each row's first token."""
+    """Template tokens of a batch: kind and own hash of each, its hash as a template, and each row's first token.
+
+    ``words`` has the hash of every lowered word, ``first`` the word that each token starts at, and the number of words at the end.
+    """
 
     kind: np.ndarray
     value: np.ndarray
     token: np.ndarray
     offsets: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
 
 
 def _unit_hashes() -> np.ndarray:
@@ -55,11 +65,16 @@ def _unit_hashes() -> np.ndarray:
     return hash_spans(data, np.append(0, end[:-1]), end)
 
 
-def templates(texts: pa.Array) -> Template:
-    data, bounds = text_bytes(texts)
+def _byte_kinds(data: np.ndarray) -> np.ndarray:
     kinds = _KIND[data]
     inner = np.flatnonzero((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) + 1
     kinds[inner[(kinds[inner - 1] == 2) & (kinds[inner + 1] == 2)]] = 2  # 3.5 and 1,000 are one number
+    return kinds
+
+
+def templates(texts: pa.Array) -> Template:
+    data, bounds = text_bytes(texts)
+    kinds = _byte_kinds(data)
     upper = (data >= 0x41) & (data <= 0x5A)
     accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97))
     lowered = data + np.uint8(0x20) * upper
@@ -67,6 +82,10 @@ def templates(texts: pa.Array) -> Template:
     upper[accented] = True
     changed = np.append(lowered != data, [False] * 3)  # of the character after the first one, too
     words = find_words(lowered, bounds, kinds)
+    if (data > 0xC3).any() or ((data[:-1] == 0xC3) & (data[1:] == 0x9F)).any():
+        # Letters beyond Latin-1 have cases, too, and the capital of ß is SS. This moves bytes, but joins or splits no words.
+        low, low_bounds = text_bytes(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"))
+        words = words._replace(hash=find_words(low, low_bounds, _byte_kinds(low)).hash)
     kind = np.where(kinds[words.start] == 2, _NUMBER, _WORD)
     second = words.start + 1 + (data[words.start] >= 0xC0)
     small = (second < words.end) & ~changed[second] & ~changed[second + 1]
@@ -78,41 +97,66 @@ def templates(texts: pa.Array) -> Template:
     keep = np.ones(len(kind), bool)
     keep[1:] = ~((kind[1:] == _NAME) & (kind[:-1] == _NAME) & (row[1:] == row[:-1]))
     kind, value = kind[keep], words.hash[keep]
-    return Template(kind, value, np.where(kind == _WORD, value, _MARKS[kind]), np.append(0, np.cumsum(keep))[words.offsets])
+    return Template(kind, value, np.where(kind == _WORD, value, _MARKS[kind]), np.append(0, np.cumsum(keep))[words.offsets],
+                    words.hash, np.append(np.flatnonzero(keep), len(keep)))
 
 
 class Index(NamedTuple):
-    """Windows of one size, sorted by hash, with the item and the token they start at."""
+    """Windows of one size, sorted by hash, with the item and the token or word they start at."""
 
     size: int
     key: np.ndarray
     item: np.ndarray
-    token: np.ndarray
+    start: np.ndarray
 
 
-def _windows(t: Template, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and first token of each window that lies inside one row."""
-    counts = np.diff(t.offsets)
+class Benchmark(NamedTuple):
+    """Items with their windows as templates and as plain words.
+
+    ``size`` is the length in tokens of each item's windows; ``counted`` tells which tokens start one that counts.
+    """
+
+    question: Template
+    size: np.ndarray
+    counted: np.ndarray
+    templates: list[Index]
+    words: list[Index]
+
+
+def _windows(values: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and first value of each window that lies inside one row."""
+    counts = np.diff(offsets)
     row = np.repeat(np.arange(len(counts)), counts)
-    hashes = windows(t.token, size)
-    inside = np.flatnonzero(np.arange(size, size + len(hashes)) <= t.offsets[1:][row[:len(hashes)]])
+    hashes = windows(values, size)
+    inside = np.flatnonzero(np.arange(size, size + len(hashes)) <= offsets[1:][row[:len(hashes)]])
     return hashes[inside], row[inside], inside
 
 
-def build_index(t: Template, window: int) -> list[Index]:
-    """Items of fewer tokens than ``window`` are one window of their own size."""
-    counts = np.diff(t.offsets)
-    plain = np.append(0, np.cumsum(t.kind == _WORD))
+def _index(values: np.ndarray, offsets: np.ndarray, window: int, use: np.ndarray) -> list[Index]:
+    """The windows whose first value is in ``use``; items of fewer values than ``window`` are one window of their own size."""
+    counts = np.diff(offsets)
     out = []
     for size in np.unique(np.minimum(counts[counts > 0], window)).tolist():
-        key, item, token = _windows(t, size)
-        # A window with hardly any words of its own would match anywhere.
-        use = (np.minimum(counts[item], window) == size) & (2 * (plain[token + size] - plain[token]) >= size)
-        order = np.argsort(key[use], kind="stable")
-        out.append(Index(size, key[use][order], item[use][order], token[use][order]))
+        key, item, start = _windows(values, offsets, size)
+        used = (np.minimum(counts[item], window) == size) & use[start]
+        order = np.argsort(key[used], kind="stable")
+        out.append(Index(size, key[used][order], item[used][order], start[used][order]))
     return out
 
 
+def build_index(t: Template, window: int) -> Benchmark:
+    counts = np.diff(t.offsets)
+    size = np.minimum(counts, window)
+    start, length = np.arange(len(t.kind)), np.repeat(size, counts)
+    end = start + length
+    inside = end <= np.repeat(t.offsets[1:], counts)
+    plain = np.append(0, np.cumsum(t.kind == _WORD))
+    # A template with hardly any words of its own would match anywhere.
+    counted = inside & (2 * (plain[np.minimum(end, len(start))] - plain[start]) >= length)
+    return Benchmark(t, size, counted, _index(t.token, t.offsets, window, counted),
+                     _index(t.words, t.first[t.offsets], window, np.ones(len(t.words), bool)))
+
+
 def _consistent(question: Template, doc: Template, start: int, pairs: set[tuple[int, int]]) -> bool:
     """Whether aligned placeholders repeat their values alike; ``pairs`` are tokens of the question and the document.
 
@@ -128,22 +172,46 @@ def _consistent(question: Template, doc: Template, start: int, pairs: set[tuple[
     return True
 
 
-def _matches(doc: Template, question: Template, index: list[Index]) -> Iterator[tuple[int, int, int]]:
-    """Row, item and number of the item's windows that the row holds with consistent placeholders."""
+def _runs(starts: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Bounds of the runs that windows, given by first word and size, make up together."""
+    begin = end = -1
+    for start, size in sorted(starts):
+        if start > end:
+            if end > begin:
+                yield begin, end
+            begin = start
+        end = start + size
+    if end > begin:
+        yield begin, end
+
+
+def _hits(values: np.ndarray, offsets: np.ndarray, index: list[Index]) -> dict[tuple[int, int], dict[int, list[tuple[int, int]]]]:
+    """For each row and item the windows they share, by how far the row's window lies from the item's."""
     found = defaultdict(lambda: defaultdict(list))
     for part in index:
-        key, row, token = _windows(doc, part.size)
+        key, row, start = _windows(values, offsets, part.size)
         low = np.searchsorted(part.key, key)
         hit = np.flatnonzero(part.key[np.minimum(low, len(part.key) - 1)] == key) if len(part.key) else []
         for h in hit:
             for i in range(low[h], np.searchsorted(part.key, key[h], "right")):
-                q, d = int(part.token[i]), int(token[h])
+                q, d = int(part.start[i]), int(start[h])
                 found[int(row[h]), int(part.item[i])][d - q].append((q, part.size))
-    for (row, item), alignments in found.items():
+    return found
+
+
+def _matches(doc: Template, held: Benchmark) -> Iterator[tuple[int, int, int]]:
+    """Row, item and number of the item's windows that the row holds, word by word or with consistent placeholders."""
+    question = held.question
+    alike, same = _hits(doc.token, doc.offsets, held.templates), _hits(doc.words, doc.first[doc.offsets], held.words)
+    for row, item in alike.keys() | same.keys():
         seen = set()
-        for shift, starts in alignments.items():
+        for shift, starts in alike.get((row, item), {}).items():
             if _consistent(question, doc, int(question.offsets[item]), {(q, q + shift) for s, size in starts for q in range(s, s + size)}):
                 seen.update(s for s, _ in starts)
+        for starts in same.get((row, item), {}).values():
+            for begin, end in _runs(starts):
+                a, b = np.searchsorted(question.first, begin), np.searchsorted(question.first, end, "right")
+                seen.update((a + np.flatnonzero(held.counted[a:max(a, b - int(held.size[item]))])).tolist())
         if seen:
             yield row, item, len(seen)
 
@@ -173,10 +241,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
             for held in sent.value:
                 question = templates(held.column("text"))
                 index = build_index(question, window)
-                total = sum((np.bincount(p.item, minlength=held.num_rows) for p in index), np.zeros(held.num_rows, int))
+                total = np.diff(np.append(0, np.cumsum(index.counted))[question.offsets])
                 for batch in batches:
                     for part in row_slices(batch):
-                        pairs = [(r, i, n / total[i]) for r, i, n in _matches(templates(part.column("text")), question, index)
+                        pairs = [(r, i, n / total[i]) for r, i, n in _matches(templates(part.column("text")), index)
                                  if n >= min_share * total[i]]
                         if pairs:
                             row, item, share = zip(*pairs)

@@ -115,6 +115,17 @@ def test_decontamination_finds_reparameterised_questions(spark):
     assert decontamination.find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def _leaks(spark, texts, items):
+    frames = [spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for name, x in (("doc_id", texts), ("item_id", items))]
+    return {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(*frames).collect()}
+
+
+def test_decontamination_ignores_capitals(spark):
+    items = ["Every Monday Paul walks. Then Mary runs. Later Große Hunde bark. Soon Ivan sleeps. Often Olga sings.",
+             "Каждый день Иван читает. Потом Ольга поёт. Вечером Пётр спит."]
+    assert _leaks(spark, [f(t) for t in items for f in (str.lower, str.upper)], items) == {(0, 0), (1, 0), (2, 1), (3, 1)}
+
+
 def test_nearest_vectors_reach_the_brute_force_ones(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
