@@ -10,7 +10,8 @@ different names stay different.
 
 Capitals tell names, so a copy in other capitals is another template. Windows of
 plain lowered words are therefore looked up as well, and one of an item's windows
-is held if either form is.
+is held if either form is. A long enough quote is a leak by itself, however small
+a part of its item it is.
 
 The benchmark is the smaller side. It is measured, cut into blocks of a bounded
 size, and each block is sent to all tasks, which scan the documents once.
@@ -144,7 +145,7 @@ def _index(values: np.ndarray, offsets: np.ndarray, window: int, use: np.ndarray
     return out
 
 
-def build_index(t: Template, window: int) -> Benchmark:
+def build_index(t: Template, window: int, min_run: int) -> Benchmark:
     counts = np.diff(t.offsets)
     size = np.minimum(counts, window)
     start, length = np.arange(len(t.kind)), np.repeat(size, counts)
@@ -154,7 +155,7 @@ def build_index(t: Template, window: int) -> Benchmark:
     # A template with hardly any words of its own would match anywhere.
     counted = inside & (2 * (plain[np.minimum(end, len(start))] - plain[start]) >= length)
     return Benchmark(t, size, counted, _index(t.token, t.offsets, window, counted),
-                     _index(t.words, t.first[t.offsets], window, np.ones(len(t.words), bool)))
+                     _index(t.words, t.first[t.offsets], min(window, min_run), np.ones(len(t.words), bool)))
 
 
 def _consistent(question: Template, doc: Template, start: int, pairs: set[tuple[int, int]]) -> bool:
@@ -199,31 +200,37 @@ def _hits(values: np.ndarray, offsets: np.ndarray, index: list[Index]) -> dict[t
     return found
 
 
-def _matches(doc: Template, held: Benchmark) -> Iterator[tuple[int, int, int]]:
-    """Row, item and number of the item's windows that the row holds, word by word or with consistent placeholders."""
+def find_items(doc: Template, held: Benchmark, min_share: float, min_run: int) -> Iterator[tuple[int, int, float]]:
+    """Row, item and share of the item's windows that the row holds, word by word or with consistent placeholders.
+
+    A pair needs ``min_share`` of the windows or ``min_run`` words of the item in a row.
+    """
     question = held.question
     alike, same = _hits(doc.token, doc.offsets, held.templates), _hits(doc.words, doc.first[doc.offsets], held.words)
     for row, item in alike.keys() | same.keys():
-        seen = set()
+        seen, longest = set(), 0
         for shift, starts in alike.get((row, item), {}).items():
             if _consistent(question, doc, int(question.offsets[item]), {(q, q + shift) for s, size in starts for q in range(s, s + size)}):
                 seen.update(s for s, _ in starts)
         for starts in same.get((row, item), {}).values():
             for begin, end in _runs(starts):
+                longest = max(longest, end - begin)
                 a, b = np.searchsorted(question.first, begin), np.searchsorted(question.first, end, "right")
                 seen.update((a + np.flatnonzero(held.counted[a:max(a, b - int(held.size[item]))])).tolist())
-        if seen:
-            yield row, item, len(seen)
+        share = len(seen) / max(1, np.count_nonzero(held.counted[question.offsets[item]:question.offsets[item + 1]]))
+        if seen and share >= min_share or longest >= min_run:
+            yield row, item, share
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          item_column: str = "item_id", item_text_column: str = "text", window: int = 8,
-                         min_share: float = 0.5) -> DataFrame:
+                         min_share: float = 0.5, min_run: int = 13) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, verbatim or with other numbers, names or units.
 
     Returns ``id_column``, ``item_column`` (longs) and ``share``: how many of the
-    item's windows of ``window`` template tokens the document holds, ``min_share``
-    or more. Documents without an item are not returned. Null and empty texts
+    item's windows of ``window`` template tokens the document holds. This is
+    ``min_share`` or more, or the document quotes ``min_run`` or more words of the
+    item in a row, capitals and punctuation aside, however long the item is. Documents without an item are not returned. Null and empty texts
     match nothing, nor do items with more placeholders than words. Equal rows
     give equal pairs. Other columns are not read.
     """
@@ -239,13 +246,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for held in sent.value:
-                question = templates(held.column("text"))
-                index = build_index(question, window)
-                total = np.diff(np.append(0, np.cumsum(index.counted))[question.offsets])
+                index = build_index(templates(held.column("text")), window, min_run)
                 for batch in batches:
                     for part in row_slices(batch):
-                        pairs = [(r, i, n / total[i]) for r, i, n in _matches(templates(part.column("text")), index)
-                                 if n >= min_share * total[i]]
+                        pairs = list(find_items(templates(part.column("text")), index, min_share, min_run))
                         if pairs:
                             row, item, share = zip(*pairs)
                             yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), held.column("item").take(pa.array(item)),

@@ -126,6 +126,11 @@ def test_decontamination_ignores_capitals(spark):
     assert _leaks(spark, [f(t) for t in items for f in (str.lower, str.upper)], items) == {(0, 0), (1, 0), (2, 1), (3, 1)}
 
 
+def test_decontamination_finds_quotes_of_long_items(spark):
+    words = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    assert _leaks(spark, [f"before it {' '.join(words[9:9 + n])} after it" for n in (12, 13)], [" ".join(words)]) == {(1, 0)}
+
+
 def test_nearest_vectors_reach_the_brute_force_ones(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
