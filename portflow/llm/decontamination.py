@@ -6,7 +6,8 @@ typed placeholders, all other words are lowered, punctuation is dropped. Windows
 of template tokens are hashed and looked up in the benchmark's windows. Where
 they match, the placeholders must also be filled consistently: a value that
 comes back in the question comes back at the same places in the document, and
-different names stay different.
+different names stay different. Windows with placeholders that break this don't
+count; the others do.
 
 Capitals tell names, so a copy in other capitals is another template. Windows of
 plain lowered words are therefore looked up as well, and one of an item's windows
@@ -158,19 +159,25 @@ def build_index(t: Template, window: int, min_run: int) -> Benchmark:
                      _index(t.words, t.first[t.offsets], min(window, min_run), np.ones(len(t.words), bool)))
 
 
-def _consistent(question: Template, doc: Template, start: int, pairs: set[tuple[int, int]]) -> bool:
-    """Whether aligned placeholders repeat their values alike; ``pairs`` are tokens of the question and the document.
+def _conflicts(question: Template, doc: Template, start: int, shift: int, tokens: set[int]) -> set[int]:
+    """Those of the question's aligned ``tokens`` whose placeholders don't repeat their values as the document's do.
 
-    The question's token ``start`` doesn't count: in the document, a name in front may have joined it.
+    The question's token ``start`` alone makes no conflict: in the document, a name in front may have joined it.
+    Beside other conflicts it counts if it is a single word there.
     """
-    there, back = {}, {}
-    for q, d in pairs:
-        kind = int(question.kind[q])
-        if kind != _WORD and q != start:
-            a, b = int(question.value[q]), int(doc.value[d])
-            if there.setdefault((kind, a), b) != b or (kind == _NAME and back.setdefault(b, a) != a):
-                return False
-    return True
+    slots = [(q, int(question.kind[q]), int(question.value[q]), int(doc.value[q + shift])) for q in tokens if question.kind[q] != _WORD]
+
+    def among(slots: list[tuple[int, int, int, int]]) -> set[int]:
+        there, back = defaultdict(set), defaultdict(set)
+        for _, kind, a, b in slots:
+            there[kind, a].add(b)
+            if kind == _NAME:
+                back[b].add(a)
+        return {q for q, kind, a, b in slots if len(there[kind, a]) > 1 or (kind == _NAME and len(back[b]) > 1)}
+
+    found = among([s for s in slots if s[0] != start])
+    single = start in tokens and doc.first[start + shift + 1] - doc.first[start + shift] == 1
+    return among(slots) if found and single else found
 
 
 def _runs(starts: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -210,8 +217,8 @@ def find_items(doc: Template, held: Benchmark, min_share: float, min_run: int) -
     for row, item in alike.keys() | same.keys():
         seen, longest = set(), 0
         for shift, starts in alike.get((row, item), {}).items():
-            if _consistent(question, doc, int(question.offsets[item]), {(q, q + shift) for s, size in starts for q in range(s, s + size)}):
-                seen.update(s for s, _ in starts)
+            wrong = _conflicts(question, doc, int(question.offsets[item]), shift, {q for s, size in starts for q in range(s, s + size)})
+            seen.update(s for s, size in starts if wrong.isdisjoint(range(s, s + size)))
         for starts in same.get((row, item), {}).values():
             for begin, end in _runs(starts):
                 longest = max(longest, end - begin)

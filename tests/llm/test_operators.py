@@ -131,6 +131,12 @@ def test_decontamination_finds_quotes_of_long_items(spark):
     assert _leaks(spark, [f"before it {' '.join(words[9:9 + n])} after it" for n in (12, 13)], [" ".join(words)]) == {(1, 0)}
 
 
+def test_decontamination_keeps_windows_beside_a_conflict(spark):
+    item = "Anna Smith has 12 apples and gives 12 of them to Ben, who lives 3 km away. How many apples does Anna keep?"
+    other = "Clara has 7 apples and gives 8 of them to Dan, who lives 9 miles away. How many apples does Clara keep?"
+    assert _leaks(spark, [other], [item]) == {(0, 0)}
+
+
 def test_nearest_vectors_reach_the_brute_force_ones(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
