@@ -115,12 +115,14 @@ class Index(NamedTuple):
 class Benchmark(NamedTuple):
     """Items with their windows as templates and as plain words.
 
-    ``size`` is the length in tokens of each item's windows; ``counted`` tells which tokens start one that counts.
+    ``size`` is the length in tokens of each item's windows, ``whole`` tells which tokens start one, and ``worded``
+    which of these has words enough to be looked up as a template; the others are found by their own values only.
     """
 
     question: Template
     size: np.ndarray
-    counted: np.ndarray
+    whole: np.ndarray
+    worded: np.ndarray
     templates: list[Index]
     words: list[Index]
 
@@ -151,11 +153,11 @@ def build_index(t: Template, window: int, min_run: int) -> Benchmark:
     size = np.minimum(counts, window)
     start, length = np.arange(len(t.kind)), np.repeat(size, counts)
     end = start + length
-    inside = end <= np.repeat(t.offsets[1:], counts)
+    whole = end <= np.repeat(t.offsets[1:], counts)
     plain = np.append(0, np.cumsum(t.kind == _WORD))
     # A template with hardly any words of its own would match anywhere.
-    counted = inside & (2 * (plain[np.minimum(end, len(start))] - plain[start]) >= length)
-    return Benchmark(t, size, counted, _index(t.token, t.offsets, window, counted),
+    worded = whole & (2 * (plain[np.minimum(end, len(start))] - plain[start]) >= length)
+    return Benchmark(t, size, whole, worded, _index(t.token, t.offsets, window, worded),
                      _index(t.words, t.first[t.offsets], min(window, min_run), np.ones(len(t.words), bool)))
 
 
@@ -223,8 +225,11 @@ def find_items(doc: Template, held: Benchmark, min_share: float, min_run: int) -
             for begin, end in _runs(starts):
                 longest = max(longest, end - begin)
                 a, b = np.searchsorted(question.first, begin), np.searchsorted(question.first, end, "right")
-                seen.update((a + np.flatnonzero(held.counted[a:max(a, b - int(held.size[item]))])).tolist())
-        share = len(seen) / max(1, np.count_nonzero(held.counted[question.offsets[item]:question.offsets[item + 1]]))
+                seen.update(range(a, b - int(held.size[item])))
+        tokens = slice(question.offsets[item], question.offsets[item + 1])
+        # Windows of mostly placeholders can't come back with other values, so a copy may also do without them.
+        share = max(len(seen) / np.count_nonzero(held.whole[tokens]),
+                    np.count_nonzero(held.worded[list(seen)]) / max(1, np.count_nonzero(held.worded[tokens])))
         if seen and share >= min_share or longest >= min_run:
             yield row, item, share
 
@@ -238,7 +243,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     item's windows of ``window`` template tokens the document holds. This is
     ``min_share`` or more, or the document quotes ``min_run`` or more words of the
     item in a row, capitals and punctuation aside, however long the item is. Documents without an item are not returned. Null and empty texts
-    match nothing, nor do items with more placeholders than words. Equal rows
+    match nothing. Windows with more placeholders than words are found with their
+    own values only, and the share without them counts if it is larger. Equal rows
     give equal pairs. Other columns are not read.
     """
     spark = docs.sparkSession

@@ -137,6 +137,12 @@ def test_decontamination_keeps_windows_beside_a_conflict(spark):
     assert _leaks(spark, [other], [item]) == {(0, 0)}
 
 
+def test_decontamination_finds_exact_copies_of_numbers_and_names(spark):
+    items = ["Compute 12 + 35 * 4 - 7", "Anna 1, Ben 2, Olga 3, Paul 4, Ivan 5"]
+    texts = [f"Exercise: {items[0]} = ?", "Exercise: Compute 13 + 35 * 4 - 8", f"list: {items[1]}.", "list: Eve 1, Dan 2, Una 3, Tom 4, Kim 5."]
+    assert _leaks(spark, texts, items) == {(0, 0), (2, 1)}
+
+
 def test_nearest_vectors_reach_the_brute_force_ones(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
