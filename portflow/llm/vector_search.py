@@ -7,6 +7,10 @@ shifts, find them. Each ordering is cut into ranges of equal size, a query sees
 its own range and the two beside it, and the windows of all orderings are merged
 and ranked again by the exact inner product.
 
+Long vectors have large inner products wherever they point, and would crowd all
+others into a corner of the curve. Vectors are therefore indexed in bands of
+similar length, and a query searches every band; a small band is seen whole.
+
 The share of the table that a query sees is fixed by the number of ranges, so
 recall holds at any size, and more ranges make clustered vectors cheaper. Ranges
 too large for a task are dealt to several. Equal vectors are indexed once, with
@@ -27,6 +31,7 @@ from portflow.session import checkpoint_root
 
 _DIRECTIONS, _BITS = 8, 7
 _TASK_ROWS = 16_384
+_WHOLE_ROWS = 1024  # bands up to this size are one range
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -60,16 +65,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _key_batches(batches: Iterator[pa.RecordBatch], curves: int, longest: float, query: bool, seed: int) -> Iterator[pa.RecordBatch]:
-    """Each vector's place on every curve.
+def _key_batches(batches: Iterator[pa.RecordBatch], curves: int, longest: dict[int, float], query: bool, seed: int) -> Iterator[pa.RecordBatch]:
+    """Each vector's place on every curve of its band, and each query's place on the curves of all bands.
 
-    One more coordinate makes all indexed vectors equally long, and queries are
-    stretched to that length; the nearest points then have the largest inner product.
+    One more coordinate makes all indexed vectors of a band as long as its ``longest``, and queries
+    are stretched to that length; the nearest points then have the largest inner product.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        vectors = _matrix(batch.column("vector")) / longest
+        vectors, bands = _matrix(batch.column("vector")), batch.column("band").to_numpy()
+        if not query:
+            vectors /= np.array([longest[b] for b in bands.tolist()])[:, None]
         norm = np.linalg.norm(vectors, axis=1, keepdims=True)
         points = np.hstack([vectors / norm, 0 * norm] if query else [vectors, np.sqrt(np.maximum(0, 1 - norm ** 2))])
         rng = np.random.default_rng(seed)
@@ -78,9 +85,10 @@ def _key_batches(batches: Iterator[pa.RecordBatch], curves: int, longest: float,
             # Most coordinates of a unit vector lie within four deviations; the rest share the outer cells.
             spread = points @ axes * np.sqrt(points.shape[1] - 1) / 8 + 0.5
             cells = np.clip((spread + rng.uniform(size=axes.shape[1])) / 2 * (1 << _BITS), 0, (1 << _BITS) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(points), curve, np.int32)), pa.array(hilbert_keys(cells, _BITS).astype(np.int64)),
-                 batch.column("node"), batch.column("vector")], ["curve", "key", "node", "vector"])
+            keys = pa.array(hilbert_keys(cells, _BITS).astype(np.int64))
+            for band in [np.full_like(bands, b) for b in longest] if query else [bands]:
+                yield pa.RecordBatch.from_arrays([pa.array((band * curves + curve).astype(np.int32)), keys, batch.column("node"), batch.column("vector")],
+                                                 ["curve", "key", "node", "vector"])
 
 
 def _rank(queries: pa.Table, held: pa.Table, keep: int) -> pa.Table:
@@ -123,14 +131,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "v
     asking = rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(distinct.select("vector", "node"), "vector")
     asked = distinct.join(asking.select("node").distinct(), "node", "left_semi")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    count, longest = distinct.agg(F.count("*"), F.max(norm)).first()
-    pieces = 1 + count // (ranges * _TASK_ROWS)
+    # Lengths in a band differ by a factor of 1.4 at most; length 1 is in the middle of one.
+    band = F.round(2 * F.greatest(F.lit(-2000.0), F.least(F.lit(2000.0), F.log2(norm)))).cast("int")
+    sizes = distinct.groupBy(band.alias("band")).agg(F.count("*").alias("n"), F.max(norm).alias("longest")).collect()
+    longest = {r.band: r.longest or 1.0 for r in sizes}
+    pieces = 1 + sum(r.n for r in sizes) // (ranges * _TASK_ROWS)
 
     schema = f"curve int, key long, node long, vector {distinct.schema['vector'].dataType.simpleString()}"
-    keyed, sought = (d.select("node", "vector").mapInArrow(
-        partial(_key_batches, curves=curves, longest=longest or 1.0, query=q, seed=seed), schema) for d, q in ((distinct, False), (asked, True)))
+    keyed, sought = (d.select("node", "vector", band.alias("band")).mapInArrow(
+        partial(_key_batches, curves=curves, longest=longest, query=q, seed=seed), schema) for d, q in ((distinct, False), (asked, True)))
     shares = F.array(*(F.lit(i / ranges) for i in range(1, ranges)))
-    cuts = F.broadcast(keyed.groupBy("curve").agg(F.percentile_approx("key", shares, 10_000).alias("cuts")))  # one row per curve
+    cut = F.when(F.count("*") > _WHOLE_ROWS, F.percentile_approx("key", shares, 10_000)).otherwise(F.array().cast("array<long>"))
+    cuts = F.broadcast(keyed.groupBy("curve").agg(cut.alias("cuts")))  # one row per curve and band
     place = F.size(F.filter("cuts", lambda c: c < F.col("key")))
     spread = F.sequence(F.lit(0), F.lit(pieces - 1))
     own = F.pmod(F.xxhash64("node"), F.lit(pieces)).cast("int")

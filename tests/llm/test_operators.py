@@ -159,6 +159,18 @@ def test_nearest_vectors_reach_the_brute_force_ones(spark):
     assert vector_search.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_nearest_vectors_of_unequal_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(8000, 64))
+    vectors[17] *= 20
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in vector_search.nearest_neighbours(table, F.col("vec_id") % 40 == 0).collect()}
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(200), np.arange(0, 8000, 40)] = -np.inf
+    best = {(40 * q, int(i)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for i in row}
+    assert len(got) == len(best) and len(got & best) >= 0.95 * len(best), len(got & best) / len(best)
+
+
 def test_warc_round_trip(spark, scratch_dir):
     pages = [(1, "http://a b\n", "x"), (2, None, None), (3, "u", ""), (4, "u", "x"), (5, "u", "é" * (9 << 20)), (6, "u", "z\r\n\r\n")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/w")
