@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of one folder.
 
 Every job takes ``(spark, root)`` like those of ``portflow.plans`` and works on
-whole tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and
-``embeddings``.
+whole tables: ``documents``, ``labels``, ``benchmark``, ``pages``,
+``embeddings`` and ``conversations``.
 """
 
 from __future__ import annotations
@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portflow.llm.bin_packing import pack_sequences
 from portflow.llm.decontamination import find_benchmark_items
 from portflow.llm.language_id import identify_languages, is_held_out, learn_prototypes
+from portflow.llm.lexical_search import search
 from portflow.llm.line_quality import learn_quality, quality_score
+from portflow.llm.prefix_trie import prefix_trie
 from portflow.llm.simhash_dedup import near_duplicate_groups
 from portflow.llm.source_mixing import mix_sources, tempered_weights
 from portflow.llm.substring_dedup import dedup_substrings
@@ -89,3 +92,25 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     prototypes = learn_prototypes(docs.where(~is_held_out()))
     return (identify_languages(docs, prototypes).withColumn("held_out", is_held_out())
             .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each document, or each piece of a long one, in sequences of 2,048 tokens."""
+    packed = pack_sequences(read_table(spark, root, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def conversation_trie(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of conversations that continue the first turns of every fifth one.
+
+    Conversation ``c`` starts with up to eight turns of ``c - c % 5``, their number drawn from a hash of its id.
+    """
+    turns, conv = read_table(spark, root, "conversations"), F.col("conv_id")
+    drawn = F.crc32(conv.cast("string").cast("binary")) % 9
+    plan = turns.select("conv_id", (conv - conv % 5).alias("head_id"), drawn.alias("n_head")).distinct()
+    return prefix_trie(turns, plan)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by the weight of shared terms."""
+    return search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
