@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portflow.sources.column_types import ColumnTypes
 from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, clean_lines, dataset_of,
                                    record_fields)
 from portflow.sources.ingest import (CROSSINGS_FIELDS, PORTS_FIELDS, infer_types, ingest_dataset, publish_datasets)
@@ -71,6 +72,13 @@ def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     return infer_types(record_fields(classified_records(_lines(spark, root))))
 
 
+def column_type_history(spark: SparkSession, root: str) -> DataFrame:
+    """After which files a column's inferred type changed; only files that earlier runs haven't read are read."""
+    types = ColumnTypes(spark, store_dir(spark, "column_type_history", root))
+    types.add(_lines(spark, root))
+    return types.history()
+
+
 def ingest_crossings_feed(spark: SparkSession, root: str) -> DataFrame:
     """Typed crossings snapshot from the delivered crossings files, bad records quarantined."""
     result = ingest_dataset(_lines(spark, root), "crossings", store_dir(spark, "ingest_crossings_feed", root))

@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.plans.marts import port_description, port_monthly_traffic, port_tonnage
-from portflow.sources.catalog import REPORTING_DATABASE, STAGING_DATABASE, bulk_load, replace_table, scan_table
+from portflow.sources.catalog import REPORTING_DATABASE, STAGING_DATABASE, over_cap
 from portflow.sources.feed import dataset_of
 from portflow.sources.fetch import fetch_sources, manifest_paths, read_landed_lines
-from portflow.sources.ingest import CROSSINGS_FIELDS, prepare_dataset, publish_dataset
+from portflow.sources.ingest import CROSSINGS_FIELDS, loadable, prepare_dataset, unloadable
+from portflow.sources.releases import Releases, source_label
 from portflow.session import read_if_present, read_table, store_dir
 
-SNAPSHOT_TABLES = {"crossings": "crossings", "ports": "ports"}
+DATASETS = ["crossings", "ports"]
 DONE_SCHEMA = "file_name string, n_rows long"
 MART_TABLES = ["port_tonnage", "port_monthly_traffic", "port_description"]
 
 
-def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, publish_root: str,
-                staging_db: str = STAGING_DATABASE, reporting_db: str = REPORTING_DATABASE) -> DataFrame:
-    """Monthly refresh: fetch every source, publish snapshots, restage, rebuild the marts.
+def refresh_release(spark: SparkSession, manifest: DataFrame, landing_root: str, releases: Releases, varchar: int = 4096) -> int:
+    """Fetch every source and publish all tables built from them as one release; return its number.
 
-    Order matters for safety: every file is fetched and both datasets are
-    header-checked, parsed and typed before any snapshot or table is overwritten.
-    Rows with text over the staging limit are written aside. Every write replaces,
-    so a repeated run leaves the same tables. Returns (table_name, n_rows) after the run.
+    A release holds staged tables ``crossings`` and ``ports``, the three reporting
+    tables, and per dataset its typed snapshot, the records that couldn't be typed
+    and those with text over the staging limit. It becomes current only when all
+    tables are written. Sources that already have a release add none.
     """
     report = fetch_sources(manifest, landing_root)
     paths = manifest_paths(report)
@@ -32,26 +32,64 @@ def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, pub
     if set(paths) != expected:
         raise RuntimeError(f"files not landed: {sorted(expected - set(paths))}")
     lines = read_landed_lines(spark, paths)
-    prepared = {ds: prepare_dataset(lines.where(dataset_of("file_name") == ds), ds) for ds in SNAPSHOT_TABLES}
-    for typed in prepared.values():
-        typed.count()  # a record that can't be read stops the refresh here, with every table as it was
-
-    staged = {}
-    for ds, table in SNAPSHOT_TABLES.items():
-        snapshot = publish_dataset(prepared[ds], ds, publish_root).snapshot
-        bulk_load(snapshot.drop("file_name", "line_no"), table, staging_db, f"{publish_root.rstrip('/')}/{ds}_too_long.parquet")
-        staged[table] = scan_table(spark, table, staging_db)
+    source = source_label(lines)
+    made = releases.made_from(source)
+    if made is not None:
+        return made
+
+    release, staged = releases.next(), {}
+    for dataset in DATASETS:
+        typed = prepare_dataset(lines.where(dataset_of("file_name") == dataset), dataset)
+        snapshot = releases.write(loadable(typed, dataset), f"{dataset}_snapshot", release)
+        releases.write(unloadable(typed), f"{dataset}_quarantine", release)
+        typed.unpersist()
+        rows = snapshot.drop("file_name", "line_no")
+        too_long = over_cap(rows, varchar)
+        releases.write(rows.where(too_long), f"{dataset}_too_long", release)
+        staged[dataset] = releases.write(rows.where(~too_long), dataset, release)
     crossings, ports = staged["crossings"], staged["ports"]
-    marts = {
-        "port_tonnage": port_tonnage(ports, crossings),
-        "port_monthly_traffic": port_monthly_traffic(crossings),
-        "port_description": port_description(crossings, ports),
-    }
-    for name, df in marts.items():
-        replace_table(df, name, reporting_db)
-    counts = [(t, spark.table(f"`{staging_db}`.`{t}`").count()) for t in SNAPSHOT_TABLES.values()]
-    counts += [(t, spark.table(f"`{reporting_db}`.`{t}`").count()) for t in MART_TABLES]
-    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+    releases.write(port_tonnage(ports, crossings), "port_tonnage", release)
+    releases.write(port_monthly_traffic(crossings), "port_monthly_traffic", release)
+    releases.write(port_description(crossings, ports), "port_description", release)
+    releases.make_current(release, source)
+    return release
+
+
+def release_report(releases: Releases, only: int | None = None) -> DataFrame:
+    """Rows of each staged and reporting table in every release, and which release is current."""
+    current, counts = releases.current(), []
+    for release in sorted({r.release for r in releases.log()} if only is None else {only}):
+        counts += [(release, t, releases.read(t, release).count(), release == current) for t in DATASETS + MART_TABLES]
+    return releases.spark.createDataFrame(counts, "release int, table_name string, n_rows bigint, is_current boolean")
+
+
+def refresh_all(spark: SparkSession, manifest: DataFrame, landing_root: str, publish_root: str,
+                staging_db: str = STAGING_DATABASE, reporting_db: str = REPORTING_DATABASE) -> DataFrame:
+    """Monthly refresh: fetch every source, then replace the staging and reporting tables together.
+
+    See ``refresh_release``. The tables are catalog views of the current release, so
+    a stop at any point leaves all of them as they were, and a repeated run changes
+    nothing. Returns (table_name, n_rows) after the run.
+    """
+    releases = Releases(spark, f"{publish_root.rstrip('/')}/releases")
+    release = refresh_release(spark, manifest, landing_root, releases)
+    if release != releases.current():
+        releases.make_current(release)
+    releases.create_views({t: staging_db for t in DATASETS} | {t: reporting_db for t in MART_TABLES})
+    return release_report(releases, release).select("table_name", "n_rows")
+
+
+def publish_table_releases(spark: SparkSession, manifest: DataFrame, landing_root: str, publish_root: str) -> DataFrame:
+    """Refresh before and after the latest publication; rows of each table in each release.
+
+    The first release has the files published before the latest ones, the second has
+    all of them. A repeated run finds both and adds none.
+    """
+    releases = Releases(spark, f"{publish_root.rstrip('/')}/releases")
+    latest = manifest.agg(F.max("published_at")).scalar()
+    refresh_release(spark, manifest.where(F.col("published_at") < latest), f"{landing_root}/earlier", releases)
+    refresh_release(spark, manifest, f"{landing_root}/all", releases)
+    return release_report(releases)
 
 
 class RestartableCrossingsLoad:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portflow.functions.dates import parse_month
 from portflow.sources.catalog import STAGING_DATABASE, bulk_load
+from portflow.sources.compaction import TARGET_BYTES, PartitionedFolder
 from portflow.session import read_table, store_dir, work_dir
 
 # Staging table fed by each published snapshot.
@@ -54,7 +55,22 @@ def export_partitioned(crossings: DataFrame, path: str, rows_per_file: int = 2_0
                                  counts["month"].eqNullSafe(written["month"])], "left_semi")
 
 
+def _export_path(spark: SparkSession, root: str) -> str:
+    return f"{store_dir(spark, 'crossings_partitioned_export', root)}/crossings_by_month"
+
+
 def crossings_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """Publish crossings as a Parquet folder partitioned by year and month."""
-    path = f"{store_dir(spark, 'crossings_partitioned_export', root)}/crossings_by_month"
-    return export_partitioned(read_table(spark, root, "crossing_counts"), path)
+    return export_partitioned(read_table(spark, root, "crossing_counts"), _export_path(spark, root))
+
+
+def crossings_compaction(spark: SparkSession, root: str, target: int = TARGET_BYTES) -> DataFrame:
+    """Rewrite the partitioned export into files of about ``target`` bytes; rows and files of each month afterwards."""
+    crossings_partitioned_export(spark, root)
+    schema = read_table(spark, root, "crossing_counts").schema.add("year", "int").add("month", "int")
+    folder = PartitionedFolder(spark, _export_path(spark, root), schema, ["year", "month"])
+    folder.compact(target)
+    files = folder.files().groupBy("year", "month").agg(F.count("*").cast("int").alias("n_files"))
+    rows = folder.read().groupBy("year", "month").agg(F.count("*").alias("n_rows"))
+    same = rows["year"].eqNullSafe(files["year"]) & rows["month"].eqNullSafe(files["month"])
+    return rows.join(files, same).select(rows["year"], rows["month"], "n_rows", "n_files")

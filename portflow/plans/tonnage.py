@@ -148,17 +148,27 @@ def top_ports_by_foreign_tonnage(spark: SparkSession, root: str, k: int = 10) ->
             .select("port", "port_name", "port_type", "foreign_tonnage"))
 
 
-def import_exposure_rank(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Port rows ranked by import share, rank <= ``k`` with ties kept.
+def top_ranked(df: DataFrame, value: str, k: int, alias: str) -> DataFrame:
+    """Rows whose rank by descending ``value`` is at most ``k``, ties kept; NULLs have no rank.
 
-    The rank filter lets Spark insert a per-partition ``WindowGroupLimit``
-    before the single global ordering, so only candidate rows move.
+    Each task finds its own ``k`` greatest values, which give the k-th one of all.
+    Rows from there on are counted per value, at most ``k`` values, and take their
+    rank from these counts. However many rows are tied, they stay where they are.
     """
-    t = _tonnage(spark, root).where(F.col("import_pct").isNotNull())
-    w = Window.orderBy(F.desc("import_pct"))
-    return (t.withColumn("exposure_rank", F.rank().over(w).cast("int"))
-            .where(F.col("exposure_rank") <= k)
-            .select("port", "port_name", "import_pct", "exposure_rank"))
+    kept = df.where(F.col(value).isNotNull())
+    least = kept.select(value).orderBy(F.desc(value)).limit(k).agg(F.min(value)).scalar()
+    top = kept.where(F.col(value) >= least)
+    ranks, above = [], 0
+    for row in sorted(top.groupBy(value).count().collect(), reverse=True):
+        ranks.append((row[0], above + 1))
+        above += row["count"]
+    ranked = df.sparkSession.createDataFrame(ranks, f"_value {df.schema[value].dataType.simpleString()}, {alias} int")
+    return top.join(F.broadcast(ranked), F.col(value) == F.col("_value")).drop("_value")
+
+
+def import_exposure_rank(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Port rows ranked by import share, rank <= ``k`` with ties kept."""
+    return top_ranked(_tonnage(spark, root), "import_pct", k, "exposure_rank").select("port", "port_name", "import_pct", "exposure_rank")
 
 
 def share_band_distribution(spark: SparkSession, root: str) -> DataFrame:

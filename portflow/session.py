@@ -41,10 +41,21 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/portflow/{job}/{uuid.uuid4().hex}"
 
 
+def warehouse(spark: SparkSession) -> str:
+    """The warehouse folder, which a cluster must have on shared storage.
+
+    Its default is a folder on the machine that started the session, which
+    executors on other machines don't see.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at shared storage (HDFS, S3, a cluster-wide mount)")
+    return folder
+
+
 def store_dir(spark: SparkSession, job: str, root: str) -> str:
     """The lasting folder of ``job`` for the inputs under ``root``: a later run finds what earlier ones stored."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/portflow/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{warehouse(spark)}/portflow/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def local_path(uri: str) -> str:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.session import sql_string
+from portflow.session import sql_string, warehouse
+from portflow.sources.releases import Releases, drop_relation, replace_view
 
 REPORTING_DATABASE = "reporting"
 STAGING_DATABASE = "staging"
@@ -19,19 +20,29 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 def table_path(spark: SparkSession, table: str, database: str) -> str:
     """Where a table's files lie: always the same folder, so that a session with a new catalog replaces them too."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/portflow/tables/{database}/{table}"
+    return f"{warehouse(spark)}/portflow/tables/{database}/{table}"
 
 
 def replace_table(df: DataFrame, table: str, database: str) -> DataFrame:
     """Replace a table's schema and rows with ``df``; return a scan of the new table.
 
-    The write is a plain overwrite of a Parquet catalog table, so a repeated
-    run leaves the same rows rather than doubling them.
+    The rows are written beside the old ones, and then the table's view is switched
+    in one step. Whenever a run stops, the table has all its old or all its new rows.
+    Old and new rows take turns in two folders, so repeated runs don't pile up.
     """
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    qualified = f"`{database}`.`{table}`"
-    df.write.mode("overwrite").format("parquet").option("path", table_path(spark, table, database)).saveAsTable(qualified)
+    spark, qualified = df.sparkSession, f"`{database}`.`{table}`"
+    versions = Releases(spark, table_path(spark, table, database), keep=2)
+
+    def show(version: int) -> None:
+        replace_view(spark, database, table, f"SELECT * FROM parquet.`{versions.path('rows', version)}`")
+
+    current = versions.current()
+    if current is not None:
+        show(current)  # a run that stopped before its switch may have left the view at the folder written next
+    version = versions.next()
+    versions.write(df, "rows", version)
+    versions.make_current(version)
+    show(version)
     return spark.table(qualified)
 
 
@@ -60,7 +71,7 @@ def create_table_from_schema(spark: SparkSession, schema, table: str, database:
         t = f"VARCHAR({varchar})" if f.dataType.simpleString() == "string" else f.dataType.simpleString()
         cols.append(f"`{name}` {t}")
     qualified = f"`{database}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    drop_relation(spark, qualified)
     path = table_path(spark, table, database)
     spark.createDataFrame([], schema).toDF(*normalized_columns(schema.names)).write.mode("overwrite").parquet(path)
     spark.sql(f"CREATE TABLE {qualified} ({', '.join(cols)}) USING parquet LOCATION {sql_string(path)}")

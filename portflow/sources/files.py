@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.sources.feed import MISSING_TOKENS
+from portflow.sources.releases import Releases
 
 
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema=None, multiline: bool = False) -> DataFrame:
@@ -49,10 +50,20 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def publish_snapshot(df: DataFrame, root: str, name: str) -> str:
-    """Replace the Parquet snapshot ``<root>/<name>.parquet``; return its path."""
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Replace the snapshot ``<root>/<name>.parquet``; return where its rows lie.
+
+    The new rows are written beside the old ones and become current in one step.
+    """
+    versions = Releases(df.sparkSession, f"{root.rstrip('/')}/{name}.parquet", keep=2)
+    version = versions.next()
+    versions.write(df, "rows", version)
+    versions.make_current(version)
+    return versions.path("rows", version)
+
+
+def scan_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the current rows of a published snapshot with their stored schema."""
+    return Releases(spark, f"{root.rstrip('/')}/{name}.parquet", keep=2).read("rows")
 
 
 def list_landed_datasets(spark: SparkSession, root: str) -> DataFrame:

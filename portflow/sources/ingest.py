@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from portflow.session import checkpoint_root
 from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, dataset_of, file_headers,
                                    missing_to_null, record_fields)
+from portflow.sources.releases import Releases
 
 INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 INTEGER_WITH_ZERO_FRACTION = "^[+-]?[0-9]+(\\.0*)?\\z"
@@ -159,52 +160,64 @@ def prepare_dataset(feed_lines: DataFrame, dataset: str) -> DataFrame:
                          normalized_names=(dataset == "ports")).persist()
 
 
+def loadable(typed: DataFrame, dataset: str) -> DataFrame:
+    """The records of a typed dataset that can be loaded, with the file and line they come from."""
+    return typed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.name for f in DATASET_FIELDS[dataset]])
+
+
+def unloadable(typed: DataFrame) -> DataFrame:
+    """The other records as delivered, each with a reason."""
+    return typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "raw")
+
+
 def publish_dataset(typed: DataFrame, dataset: str, out_root: str) -> IngestResult:
-    """Replace ``<out_root>/<dataset>.parquet`` with the loadable rows; quarantine the rest."""
-    spark = typed.sparkSession
-    names = [f.name for f in DATASET_FIELDS[dataset]]
-    snapshot_path = f"{out_root.rstrip('/')}/{dataset}.parquet"
-    quarantine_path = f"{out_root.rstrip('/')}/{dataset}_quarantine.parquet"
-    (typed.where(F.col("reason").isNull()).select("file_name", "line_no", *names)
-     .write.mode("overwrite").parquet(snapshot_path))
-    (typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "raw")
-     .write.mode("overwrite").parquet(quarantine_path))
+    """Replace a dataset's snapshot and quarantine together; until both are written, the old ones stay.
+
+    They lie below ``<out_root>/<dataset>.parquet``, where :class:`Releases` finds the current ones.
+    """
+    versions = Releases(typed.sparkSession, f"{out_root.rstrip('/')}/{dataset}.parquet", keep=2)
+    version = versions.next()
+    snapshot = versions.write(loadable(typed, dataset), "snapshot", version)
+    quarantine = versions.write(unloadable(typed), "quarantine", version)
+    versions.make_current(version)
     typed.unpersist()
-    return IngestResult(spark.read.parquet(snapshot_path), spark.read.parquet(quarantine_path),
-                        snapshot_path, quarantine_path)
+    return IngestResult(snapshot, quarantine, versions.path("snapshot", version), versions.path("quarantine", version))
 
 
 def ingest_dataset(feed_lines: DataFrame, dataset: str, out_root: str) -> IngestResult:
     """Parse, type and publish one dataset from delivered lines.
 
     The typed records are computed once (persisted), then written twice: the loadable
-    rows replace ``<out_root>/<dataset>.parquet`` and the rest go to
-    ``<out_root>/<dataset>_quarantine.parquet`` with file, line and reason.
+    rows replace the dataset's snapshot and the rest its quarantine, with file, line
+    and reason.
     """
     return publish_dataset(prepare_dataset(feed_lines, dataset), dataset, out_root)
 
 
+def value_summary(value: str) -> list[Column]:
+    """Aggregates that tell a column's type; those of several files combine by sum and ``bool_and``."""
+    v = F.col(value)
+    checks = {"all_integer": v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull(),
+              "all_decimal": v.rlike(DECIMAL_PATTERN), "all_boolean": v.rlike(BOOLEAN_PATTERN)}
+    return [F.count(v).alias("n_values"), F.count(F.when(v.isNull(), 1)).alias("n_nulls"),
+            *[F.bool_and(F.when(v.isNotNull(), check)).alias(name) for name, check in checks.items()]]
+
+
+def inferred_type() -> Column:
+    """The type that a summary stands for."""
+    return (F.when(F.col("n_values") == 0, "double").when(F.col("all_integer"), "bigint")
+            .when(F.col("all_decimal"), "double").when(F.col("all_boolean"), "boolean").otherwise("string"))
+
+
 def infer_types(fields: DataFrame) -> DataFrame:
     """Infer a type per (dataset, column_name) from all values, as a schema-less ingest would.
 
     ``fields`` holds file_name, column_name and value. One aggregation checks
     every rule for every column at once.
     """
-    v = missing_to_null("value")
-    f = fields.select(dataset_of("file_name").alias("dataset"), "column_name", v.alias("v"))
-
-    def all_match(cond):
-        return F.bool_and(F.when(F.col("v").isNotNull(), cond))
-
-    is_int = F.col("v").rlike(INTEGER_PATTERN) & F.col("v").try_cast("bigint").isNotNull()
-    is_dec = F.col("v").rlike(DECIMAL_PATTERN)
-    is_bool = F.col("v").rlike(BOOLEAN_PATTERN)
-    agg = f.groupBy("dataset", "column_name").agg(
-        F.count("v").alias("n_values"), F.count(F.when(F.col("v").isNull(), 1)).alias("n_nulls"),
-        all_match(is_int).alias("_i"), all_match(is_dec).alias("_d"), all_match(is_bool).alias("_b"))
-    inferred = (F.when(F.col("n_values") == 0, "double").when(F.col("_i"), "bigint")
-                .when(F.col("_d"), "double").when(F.col("_b"), "boolean").otherwise("string"))
-    return agg.select("dataset", "column_name", inferred.alias("inferred_type"), "n_values", "n_nulls")
+    f = fields.select(dataset_of("file_name").alias("dataset"), "column_name", missing_to_null("value").alias("v"))
+    return (f.groupBy("dataset", "column_name").agg(*value_summary("v"))
+            .select("dataset", "column_name", inferred_type().alias("inferred_type"), "n_values", "n_nulls"))
 
 
 def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
@@ -249,4 +262,5 @@ def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
 
 
 def published_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{dataset}.parquet")
+    """The current snapshot of a dataset that ``publish_dataset`` wrote."""
+    return Releases(spark, f"{root.rstrip('/')}/{dataset}.parquet", keep=2).read("snapshot")

@@ -38,4 +38,4 @@ def test_landed_datasets_listed_once(spark, scratch_dir):
         f.write("not a dataset")
     got = sorted(r.table_name for r in files.list_landed_datasets(spark, scratch_dir).collect())
     assert got == ["crossings", "ports"]
-    assert spark.read.parquet(os.path.join(scratch_dir, "ports.parquet")).count() == 1
+    assert files.scan_snapshot(spark, scratch_dir, "ports").count() == 1
