@@ -117,6 +117,7 @@ class Benchmark(NamedTuple):
 
     ``size`` is the length in tokens of each item's windows, ``whole`` tells which tokens start one, and ``worded``
     which of these has words enough to be looked up as a template; the others are found by their own values only.
+    ``common`` tells which words start a window that items with other texts have too, such as a usual instruction.
     """
 
     question: Template
@@ -125,6 +126,7 @@ class Benchmark(NamedTuple):
     worded: np.ndarray
     templates: list[Index]
     words: list[Index]
+    common: np.ndarray
 
 
 def _windows(values: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,8 +159,22 @@ def build_index(t: Template, window: int, min_run: int) -> Benchmark:
     plain = np.append(0, np.cumsum(t.kind == _WORD))
     # A template with hardly any words of its own would match anywhere.
     worded = whole & (2 * (plain[np.minimum(end, len(start))] - plain[start]) >= length)
-    return Benchmark(t, size, whole, worded, _index(t.token, t.offsets, window, worded),
-                     _index(t.words, t.first[t.offsets], min(window, min_run), np.ones(len(t.words), bool)))
+    words = _index(t.words, t.first[t.offsets], min(window, min_run), np.ones(len(t.words), bool))
+    return Benchmark(t, size, whole, worded, _index(t.token, t.offsets, window, worded), words, _common_windows(t, words))
+
+
+def _common_windows(t: Template, index: list[Index]) -> np.ndarray:
+    """Which words start a window that several different items have; items with equal texts are one."""
+    bounds, known = t.first[t.offsets], {}
+    text = np.array([known.setdefault(t.words[a:b].tobytes(), len(known)) for a, b in zip(bounds, bounds[1:])])
+    out = np.zeros(len(t.words), bool)
+    for part in index:
+        if len(part.key):
+            first = np.flatnonzero(np.concatenate([[True], part.key[1:] != part.key[:-1]]))
+            owner = text[part.item]
+            several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+            out[part.start[np.repeat(several, np.diff(np.append(first, len(owner))))]] = True
+    return out
 
 
 def _conflicts(question: Template, doc: Template, start: int, shift: int, tokens: set[int]) -> set[int]:
@@ -212,7 +228,7 @@ def _hits(values: np.ndarray, offsets: np.ndarray, index: list[Index]) -> dict[t
 def find_items(doc: Template, held: Benchmark, min_share: float, min_run: int) -> Iterator[tuple[int, int, float]]:
     """Row, item and share of the item's windows that the row holds, word by word or with consistent placeholders.
 
-    A pair needs ``min_share`` of the windows or ``min_run`` words of the item in a row.
+    A pair needs ``min_share`` of the windows or ``min_run`` words of the item in a row, without windows that other items have too.
     """
     question = held.question
     alike, same = _hits(doc.token, doc.offsets, held.templates), _hits(doc.words, doc.first[doc.offsets], held.words)
@@ -222,8 +238,8 @@ def find_items(doc: Template, held: Benchmark, min_share: float, min_run: int) -
             wrong = _conflicts(question, doc, int(question.offsets[item]), shift, {q for s, size in starts for q in range(s, s + size)})
             seen.update(s for s, size in starts if wrong.isdisjoint(range(s, s + size)))
         for starts in same.get((row, item), {}).values():
+            longest = max([longest, *(end - begin for begin, end in _runs([s for s in starts if not held.common[s[0]]]))])
             for begin, end in _runs(starts):
-                longest = max(longest, end - begin)
                 a, b = np.searchsorted(question.first, begin), np.searchsorted(question.first, end, "right")
                 seen.update(range(a, b - int(held.size[item])))
         tokens = slice(question.offsets[item], question.offsets[item + 1])
@@ -242,8 +258,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     Returns ``id_column``, ``item_column`` (longs) and ``share``: how many of the
     item's windows of ``window`` template tokens the document holds. This is
     ``min_share`` or more, or the document quotes ``min_run`` or more words of the
-    item in a row, capitals and punctuation aside, however long the item is. Documents without an item are not returned. Null and empty texts
-    match nothing. Windows with more placeholders than words are found with their
+    item in a row, capitals and punctuation aside, however long the item is. Words that
+    several items share, such as an instruction, don't count as such a quote. Documents
+    without an item are not returned. Null and empty texts match nothing. Windows with more placeholders than words are found with their
     own values only, and the share without them counts if it is larger. Equal rows
     give equal pairs. Other columns are not read.
     """

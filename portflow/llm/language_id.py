@@ -21,14 +21,15 @@ from portflow.llm.arrow_text import row_slices
 
 UNKNOWN = "und"
 DIMENSIONS = 512
+_POINTS = 0x40000  # all letters lie below this code point
 _LETTERS = 40  # symbols: 0 for everything between words, the rest for letters
 
 
 @lru_cache(maxsize=1)
 def _symbols() -> np.ndarray:
-    """The symbol of each code point of the basic plane; the cases of a letter share one, as do some rare letters."""
-    table = np.zeros(1 << 16, np.uint8)
-    for point in range(1 << 16):
+    """The symbol of each code point; the cases of a letter share one, as do some rare letters."""
+    table = np.zeros(_POINTS, np.uint8)
+    for point in range(_POINTS):
         char = chr(point)
         if char.isalpha():
             low = ord(char.lower()[0])

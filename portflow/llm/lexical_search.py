@@ -35,6 +35,7 @@ from portflow.session import work_dir
 CELLS_PER_TERM = 4
 FULL_CELL = 255  # stands for as many occurrences or more
 BLOCK_TERMS = 500_000  # of queries that are looked up together, about 16 MB
+_INDEX = "doc_id long, n_terms long, sketch binary, term long, n_docs long, kind string"
 _TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _KEPT_COUNTS = 1 << 21
 _IS_TERM = np.zeros(256, np.uint8)
@@ -113,10 +114,15 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Write the index of all rows of ``docs`` below ``path``, a new folder."""
     (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-     .mapInArrow(_sketch_batches, "doc_id long, n_terms long, sketch binary, term long, n_docs long, kind string")
+     .mapInArrow(_sketch_batches, _INDEX)
      .write.partitionBy("kind").parquet(path))
 
 
+def read_index(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The rows of an index that stand for ``documents`` or for ``terms``."""
+    return spark.read.schema(_INDEX).parquet(path).where(F.col("kind") == kind)
+
+
 class Queries(NamedTuple):
     """Queries that are looked up together: the hashes and weights of their terms, and where each query's begin."""
 
@@ -191,7 +197,7 @@ def _search_block(spark: SparkSession, docs: DataFrame, index: str, block: list[
     vocabulary = sorted(set().union(*(terms for _, terms in block)))
     hashes = term_hashes(vocabulary)
     wanted = spark.createDataFrame(pd.DataFrame({"term": hashes.view(np.int64)}), "term long")
-    counts = spark.read.parquet(f"{index}/kind=terms").select("term", "n_docs").join(F.broadcast(wanted), "term").groupBy("term").agg(F.sum("n_docs").alias("n"))
+    counts = read_index(spark, index, "terms").select("term", "n_docs").join(F.broadcast(wanted), "term").groupBy("term").agg(F.sum("n_docs").alias("n"))
     held = {r.term: r.n for r in counts.collect()}
     weight = {t: math.floor(1000 * math.log((2 * totals[0] + 2) / (2 * held.get(h, 0) + 1))) for t, h in zip(vocabulary, hashes.view(np.int64).tolist())}
     hash_of, repeats = dict(zip(vocabulary, hashes)), [Counter(terms) for _, terms in block]
@@ -199,7 +205,7 @@ def _search_block(spark: SparkSession, docs: DataFrame, index: str, block: list[
     queries = Queries([i for i, _ in block], np.array([hash_of[t] for c in repeats for t in c], np.uint64),
                       np.array([w for q in weighed for _, w in q], np.float64), np.cumsum([0, *map(len, repeats)]).tolist())
 
-    sketches = spark.read.parquet(f"{index}/kind=documents").where("n_terms > 0 and doc_id is not null").select("doc_id", "n_terms", "sketch")
+    sketches = read_index(spark, index, "documents").where("n_terms > 0 and doc_id is not null").select("doc_id", "n_terms", "sketch")
     texts = docs.where("doc_id is not null")
 
     def bounds(least: np.ndarray | None) -> DataFrame:
@@ -239,7 +245,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "d
     if index is None:
         index = f"{work_dir(spark, 'lexical_search')}/index"
         build_index(docs, index)
-    total = spark.read.parquet(index).where("kind = 'documents' and n_terms > 0").agg(F.count("*"), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
+    total = read_index(spark, index, "documents").where("n_terms > 0").agg(F.count("*"), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
     blocks, size = [[]], 0
     for row in queries.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct().toLocalIterator():
         terms = terms_of(row.text)

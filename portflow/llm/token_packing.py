@@ -80,7 +80,6 @@ def _encoder(path: str) -> tuple[PartEncoder, type]:
     encoder = PartEncoder(path, lambda ids: np.array(ids, kind).tobytes())
     if encoder.model.get_piece_size() <= 1 << 16:
         kind = np.uint16
-        encoder.known = {"": encoder.keep(encoder.blank)}
     return encoder, kind
 
 

@@ -4,8 +4,8 @@ Tokens never cross from a word into the blanks before the next one if no piece
 of the vocabulary has a blank after another character. The start of each run of
 blanks is then a safe boundary: a text of any length can be split there, and
 its parts encoded on their own give exactly the whole text's tokens. Most parts
-are words that come up again and again, so each worker remembers a bounded
-number of parts.
+are words that come up again and again, which each worker remembers (see
+``part_memory``).
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from collections.abc import Callable, Iterable
 
 from sentencepiece import SentencePieceProcessor
 
+from portflow.llm.part_memory import PartMemory
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
-REMEMBERED_PARTS = 400_000
 _SPACE = "▁"  # SentencePiece's mark of a blank; in a text it means the same as a blank
 _RUNS = re.compile(" +[^ ]*")
 
@@ -44,9 +45,12 @@ class PartEncoder:
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         # The part "" is a lone blank at the end of a text; encoding it alone would give nothing.
         self.blank = self.model.encode("a ")[len(self.model.encode("a")):]
-        self.known = {"": keep(self.blank)}
+        self.parts = PartMemory(self._encode)
         self.splits = not any(_SPACE in p.lstrip(_SPACE) for p in pieces) and self._agrees(" a  b\tc, \n d  ")
 
+    def _encode(self, parts: list[str]) -> list:
+        return [self.keep(ids if part else self.blank) for part, ids in zip(parts, self.model.encode(parts, num_threads=1))]
+
     def _agrees(self, text: str) -> bool:
         """False for models that change blanks before they encode."""
         return self.model.encode(text) == [i for p in split_parts(text) for i in (self.model.encode(p) if p else self.blank)]
@@ -55,9 +59,4 @@ class PartEncoder:
         """What is kept of each text's parts; a null text has none."""
         if not self.splits:
             return [[self.keep(ids)] for ids in self.model.encode([t or "" for t in texts], num_threads=1)]
-        if len(self.known) > REMEMBERED_PARTS:
-            self.known = {"": self.known[""]}
-        parts = [split_parts(t or "") for t in texts]
-        new = list(set().union(*parts).difference(self.known))
-        self.known.update(zip(new, map(self.keep, self.model.encode(new, num_threads=1))))
-        return [list(map(self.known.__getitem__, p)) for p in parts]
+        return self.parts([split_parts(t or "") for t in texts])

@@ -131,6 +131,13 @@ def test_decontamination_finds_quotes_of_long_items(spark):
     assert _leaks(spark, [f"before it {' '.join(words[9:9 + n])} after it" for n in (12, 13)], [" ".join(words)]) == {(1, 0)}
 
 
+def test_decontamination_ignores_what_several_items_share(spark):
+    words = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    rule = "read the text below and choose the one answer that fits it best of all"
+    items = [f"{rule} {' '.join(words[:25])}", f"{rule} {' '.join(words[25:50])}"]
+    assert _leaks(spark, [f"Please {rule} now.", f"so {' '.join(words[2:17])} ends", items[1]], items) == {(1, 0), (2, 1)}
+
+
 def test_decontamination_keeps_windows_beside_a_conflict(spark):
     item = "Anna Smith has 12 apples and gives 12 of them to Ben, who lives 3 km away. How many apples does Anna keep?"
     other = "Clara has 7 apples and gives 8 of them to Dan, who lives 9 miles away. How many apples does Clara keep?"
@@ -202,3 +209,9 @@ def test_languages_of_held_out_documents(spark):
     assert right >= 0.97 * test.count()
     odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in language_id.identify_languages(odd, prototypes).collect()} == {("und", 0.0)}
+
+
+def test_letters_beyond_the_basic_plane_have_a_language(spark):
+    docs = spark.createDataFrame([(1, "𐐨𐑉𐐪𐑋𐐲𐑌 𐐺𐐳𐐿", "eng"), (2, "один два три", "rus")], "doc_id long, text string, lang string")
+    got = language_id.identify_languages(docs, language_id.learn_prototypes(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "eng", 2: "rus"}
