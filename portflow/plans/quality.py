@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from portflow.functions.dates import is_month_text, month_index, parse_month, utc_date
 from portflow.functions.text import nfc
-from portflow.session import read_table, work_dir
+from portflow.session import read_table, store_dir
 
 TEXT_CAP = 4096
 MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
@@ -43,23 +44,33 @@ def split_bad_crossings(crossings: DataFrame, out_dir: str) -> tuple[DataFrame,
 
     The checked table is written once, partitioned by ``status``, so the two
     outputs cost a single scan of the input; each result reads back only its
-    own partition.
+    own partitions.
     """
     tagged = crossings.withColumn("reason", crossing_reason())
     tagged = tagged.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
-    path = f"{out_dir}/crossings_checked"
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
-    spark = crossings.sparkSession
-    schema = tagged.schema
-    back = spark.read.schema(schema).parquet(path)
-    quarantined = back.where(F.col("status") == "quarantined").drop("status")
-    clean = back.where(F.col("status") == "clean").drop("status", "reason")
-    return quarantined, clean
+    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/crossings_checked")
+    back = _checked(crossings.sparkSession, out_dir, tagged.schema)
+    return back.where(F.col("status") == "quarantined").drop("status"), clean_crossings(crossings.sparkSession, out_dir, crossings.schema)
+
+
+def _checked(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{out_dir}/crossings_checked")
+
+
+def clean_crossings(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    """The stored clean table: rows that passed all checks, and those repaired since."""
+    stored = _checked(spark, out_dir, StructType([*schema.fields, StructField("reason", StringType()), StructField("status", StringType())]))
+    return stored.where(F.col("status").isin("clean", "repaired")).drop("reason", "status")
+
+
+def checks_dir(spark: SparkSession, root: str) -> str:
+    """Where the clean and the quarantined crossings of ``root`` are kept."""
+    return store_dir(spark, "crossings_checks", root)
 
 
 def quarantine_bad_crossings(spark: SparkSession, root: str) -> DataFrame:
     """Rows that cannot feed monthly reporting, each with its first failing check."""
-    quarantined, _ = split_bad_crossings(_crossings(spark, root), work_dir(spark, "quarantine_bad_crossings"))
+    quarantined, _ = split_bad_crossings(_crossings(spark, root), checks_dir(spark, root))
     return quarantined.select(*CROSSING_COLUMNS, "reason")
 
 
@@ -88,9 +99,10 @@ def repair_quarantined(quarantined: DataFrame, clean: DataFrame, out_dir: str) -
 
     Returns (repaired, remaining, clean): the repaired rows with their date as
     delivered in ``original_date``, those that stay in quarantine with their
-    reason, and the clean table with the repaired rows added. Both parts of the
-    quarantine are written anew from the whole of it, so a repeated run neither
-    loses nor doubles rows.
+    reason, and the clean table that ``split_bad_crossings`` stored in ``out_dir``,
+    to which the repaired rows are added. They are a partition of their own there
+    and are written anew from the whole quarantine, so a repeated run neither loses
+    nor doubles rows.
     """
     date = other_month_text(F.col("date"), F.col("received_at"))
     fits = F.coalesce((F.col("reason") == "bad_date") & (F.col("value") >= 0) & date.isNotNull(), F.lit(False))
@@ -101,13 +113,15 @@ def repair_quarantined(quarantined: DataFrame, clean: DataFrame, out_dir: str) -
     rows.write.mode("overwrite").partitionBy("repaired").parquet(path)
     back = quarantined.sparkSession.read.schema(rows.schema).parquet(path)
     repaired = back.where("repaired").drop("repaired", "reason")
+    (repaired.select(*clean.columns, F.lit(None).cast("string").alias("reason"), F.lit("repaired").alias("status"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(f"{out_dir}/crossings_checked"))
     return (repaired, back.where("not repaired").drop("repaired", "original_date"),
-            clean.unionByName(repaired.drop("original_date")))
+            clean_crossings(quarantined.sparkSession, out_dir, clean.schema))
 
 
 def repair_quarantined_crossings(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows that count again after their month was rewritten, with the date as delivered."""
-    out_dir = work_dir(spark, "repair_quarantined_crossings")
+    out_dir = checks_dir(spark, root)
     repaired, _, _ = repair_quarantined(*split_bad_crossings(_crossings(spark, root), out_dir), out_dir)
     return repaired.select(*CROSSING_COLUMNS[:5], "original_date", *CROSSING_COLUMNS[5:])
 

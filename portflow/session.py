@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +88,18 @@ def read_if_present(spark: SparkSession, path: str, schema, source: str = "parqu
         raise
 
 
+@contextmanager
+def case_sensitive(spark: SparkSession) -> Iterator[None]:
+    """Tell column names apart by case until the block ends; what reads such columns must run inside it."""
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def sql_string(value: str) -> str:
     """Quote a value as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

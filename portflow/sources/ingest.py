@@ -11,13 +11,12 @@ field failing its type goes to quarantine with a reason instead.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portflow.session import checkpoint_root
+from portflow.session import case_sensitive, checkpoint_root
 from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, dataset_of, file_headers,
                                    missing_to_null, record_fields)
 from portflow.sources.releases import Releases
@@ -227,7 +226,8 @@ def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
     those of all its files (without ``Point`` for crossings), NULL where a file
     lacks them. Records with a wrong field count go to ``<out_root>/_ragged``.
     Returns one row per dataset and column: type, rows, NULLs and distinct values.
-    Parsed records are written once and read back, since inference and the
+    Names that differ only in case are columns of their own; to read such a snapshot,
+    set ``spark.sql.caseSensitive``. Parsed records are written once and read back, since inference and the
     snapshots both need them; only the list of columns reaches the driver.
     """
     spark = feed_lines.sparkSession
@@ -248,17 +248,13 @@ def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
             return (known if column.inferred_type == "string" else known.cast(column.inferred_type)).alias(column.column_name)
 
         path = f"{out_root}/{quote(dataset, safe=' ')}.parquet"
-        (records.where((F.col("dataset") == dataset) & (F.col("kind") == "good")).select(*map(typed, found))
-         .write.mode("overwrite").parquet(path))
-        snapshot = spark.read.parquet(path).toDF(*[f"c{i}" for i in range(len(found))])
-        counts = snapshot.agg(F.count(F.lit(1)).alias("n"), *[f(f"c{i}").alias(f"{name}{i}") for i in range(len(found))
-                                                             for name, f in (("known", F.count), ("distinct", F.count_distinct))])
-        profiles.append(counts.select(F.inline(F.array(*[
-            F.struct(F.lit(dataset).alias("dataset"), F.lit(c.column_name).alias("column_name"), F.lit(c.inferred_type).alias("data_type"),
-                     F.col("n").alias("n_rows"), (F.col("n") - F.col(f"known{i}")).alias("n_nulls"), F.col(f"distinct{i}").alias("n_distinct"))
-            for i, c in enumerate(found)]))))
-    empty = spark.createDataFrame([], "dataset string, column_name string, data_type string, n_rows long, n_nulls long, n_distinct long")
-    return reduce(DataFrame.unionByName, profiles, empty)
+        names = [f(f"c{i}").alias(f"{name}{i}") for i in range(len(found)) for name, f in (("known", F.count), ("distinct", F.count_distinct))]
+        with case_sensitive(spark):
+            rows = records.where((F.col("dataset") == dataset) & (F.col("kind") == "good"))
+            rows.select(*map(typed, found)).write.mode("overwrite").parquet(path)
+            n = spark.read.parquet(path).toDF(*[f"c{i}" for i in range(len(found))]).agg(F.count(F.lit(1)).alias("n"), *names).first()
+        profiles += [(dataset, c.column_name, c.inferred_type, n["n"], n["n"] - n[f"known{i}"], n[f"distinct{i}"]) for i, c in enumerate(found)]
+    return spark.createDataFrame(profiles, "dataset string, column_name string, data_type string, n_rows long, n_nulls long, n_distinct long")
 
 
 def published_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFrame:

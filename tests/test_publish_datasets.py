@@ -18,6 +18,12 @@ def test_any_dataset_is_published_with_its_types(spark, scratch_dir):
     assert [r.raw for r in spark.read.parquet(f"{scratch_dir}/_ragged").collect()] == ["9,x"]
 
 
+def test_headers_that_differ_in_case_are_two_columns(spark, scratch_dir):
+    rows = [("d.1.csv", i + 1, line) for i, line in enumerate(["Name,NAME", "x,1", "y,NA"])]
+    got = publish_datasets(spark.createDataFrame(rows, "file_name string, line_no long, line string"), scratch_dir)
+    assert {tuple(r)[1:] for r in got.collect()} == {("Name", "string", 2, 0, 2), ("NAME", "bigint", 2, 1, 1)}
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_published_columns_are_those_inferred(spark, data):
     root = sf_dir(data)

@@ -34,6 +34,21 @@ def test_lateness_totals_keep_rows_of_one_instant_in_two_files(spark, scratch_di
     assert [(r.total_count, r.n_rows, r.n_late) for r in got] == [(10, 4, 0)]
 
 
+def test_lateness_totals_keep_rows_years_out_of_order(spark, scratch_dir):
+    _deliver(spark, f"{scratch_dir}/in", [[("A", 1, 1, "2026-02-14T00:00:00")], [("A", 1, 2, "2026-03-14T00:00:00")], [("A", 1, 4, INSTANT)], [("A", 1, 8, INSTANT)]])
+    jobs.run_late_row_drop(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in").schema, f"{scratch_dir}/c", f"{scratch_dir}/t")
+    got = jobs.read_late_row_totals(spark, f"{scratch_dir}/t").collect()
+    assert [(r.total_count, r.n_rows, r.n_late) for r in got] == [(12, 2, 2)]
+
+
+def test_each_port_has_one_stored_alert(spark, scratch_dir):
+    _deliver(spark, f"{scratch_dir}/in", [[("B", 1, 1, INSTANT)], [("A", 1, 1, INSTANT), ("Z", 2, 1, INSTANT)], [("C", 1, 1, "2024-03-14T00:00:00"), ("N", 3, 1, "2024-03-14T00:00:00")]])
+    jobs.run_new_port_alerts(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in").schema, f"{scratch_dir}/c", f"{scratch_dir}/t")
+    stored = sorted((r.port_code, r.first_port_name) for r in spark.read.parquet(f"{scratch_dir}/t/alerts").collect())
+    assert stored == [(1, "A"), (2, "Z")]  # port 3 waits for a later instant
+    assert sorted(r.port_code for r in jobs.read_new_port_alerts(spark, f"{scratch_dir}/t").collect()) == [1, 2, 3]
+
+
 def test_new_port_alert_takes_the_smallest_name_of_the_first_instant(spark, scratch_dir):
     _deliver(spark, f"{scratch_dir}/in", [[("B", 1, 1, INSTANT)], [("A", 1, 1, INSTANT), ("Z", 2, 1, INSTANT)], [("Y", 2, 1, EARLIER)]])
     jobs.run_new_port_alerts(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in").schema, f"{scratch_dir}/c", f"{scratch_dir}/t")
