@@ -55,20 +55,22 @@ def export_partitioned(crossings: DataFrame, path: str, rows_per_file: int = 2_0
                                  counts["month"].eqNullSafe(written["month"])], "left_semi")
 
 
-def _export_path(spark: SparkSession, root: str) -> str:
-    return f"{store_dir(spark, 'crossings_partitioned_export', root)}/crossings_by_month"
-
-
 def crossings_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """Publish crossings as a Parquet folder partitioned by year and month."""
-    return export_partitioned(read_table(spark, root, "crossing_counts"), _export_path(spark, root))
+    path = f"{store_dir(spark, 'crossings_partitioned_export', root)}/crossings_by_month"
+    return export_partitioned(read_table(spark, root, "crossing_counts"), path)
 
 
 def crossings_compaction(spark: SparkSession, root: str, target: int = TARGET_BYTES) -> DataFrame:
-    """Rewrite the partitioned export into files of about ``target`` bytes; rows and files of each month afterwards."""
-    crossings_partitioned_export(spark, root)
-    schema = read_table(spark, root, "crossing_counts").schema.add("year", "int").add("month", "int")
-    folder = PartitionedFolder(spark, _export_path(spark, root), schema, ["year", "month"])
+    """Export crossings by month into files of about ``target`` bytes; rows and files of each month afterwards.
+
+    The export is a copy of its own, so that readers of the published one keep their files.
+    """
+    crossings = read_table(spark, root, "crossing_counts")
+    path = f"{store_dir(spark, 'crossings_compaction', root)}/crossings_by_month"
+    export_partitioned(crossings, path)
+    schema = crossings.schema.add("year", "integer").add("month", "integer")
+    folder = PartitionedFolder(spark, path, schema, ["year", "month"])
     folder.compact(target)
     files = folder.files().groupBy("year", "month").agg(F.count("*").cast("int").alias("n_files"))
     rows = folder.read().groupBy("year", "month").agg(F.count("*").alias("n_rows"))
