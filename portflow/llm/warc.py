@@ -8,6 +8,10 @@ will do, and lost or repeated tasks leave no partial files. The sink ends every
 row with a separator. A gzip member ends with the high byte of its content's
 size, which is 0 below 16 MiB: rows leave that byte out and the separator puts
 it back. After a larger record, an empty member provides the 0.
+
+A row holds as many members as fit in a sixteenth of an archive. The sink counts
+rows, so archives end near the same number of bytes, however long the pages are,
+and a task that reads one back needs memory for that many.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from pyspark.sql import functions as F
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK = 1 << 14
+_ROWS = 16  # in an archive
 _EMPTY = gzip.compress(b"", mtime=0)
 
 
@@ -50,26 +55,34 @@ def _record(page: int | None, url: str | None, payload: bytes, original: int | N
     return ("WARC/1.1\r\n" + "\r\n".join(head) + "\r\n\r\n").encode() + block + b"\r\n\r\n"
 
 
-def _members(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
+def _members(batches: Iterator[pa.RecordBatch], date: str, level: int, row_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Gzip members, joined to rows of ``row_bytes`` or one longer member; each row leaves out its last byte, a 0."""
+    def row() -> pa.RecordBatch:
+        whole = b"".join(members)
+        return pa.RecordBatch.from_pydict({"member": [(whole if whole[-1] == 0 else whole + _EMPTY)[:-1]]})
+
+    members, held = [], 0
     for batch in batches:
-        out, held = [], 0
         for page, url, html, original in zip(*(c.to_pylist() for c in batch.columns)):
             member = gzip.compress(_record(page, url, (html or "").encode(), None if original == page else original, date), level, mtime=0)
-            out.append((member if member[-1] == 0 else member + _EMPTY)[:-1])
+            if members and held + len(member) > row_bytes:
+                yield row()
+                members, held = [], 0
+            members.append(member)
             held += len(member)
-            if held > 8 << 20:
-                yield pa.RecordBatch.from_pydict({"member": out})
-                out, held = [], 0
-        yield pa.RecordBatch.from_pydict({"member": pa.array(out, pa.binary())})
+    if members:
+        yield row()
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html",
-                   min_bytes: int = 0, level: int = 6, records_per_file: int = 20_000) -> None:
+                   min_bytes: int = 0, level: int = 6, archive_bytes: int = 64 << 20) -> None:
     """Write every row of ``pages`` as a WARC record below ``path``, a new folder.
 
     A null payload is empty. Payloads shorter than ``min_bytes`` are always stored
     whole. A page without an id is stored whole and never referred to; one without
-    an address has its record's name as address. Other columns are not read.
+    an address has its record's name as address. Other columns are not read. Archives
+    hold up to ``archive_bytes``, or more if single records are longer than a
+    sixteenth of that.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"),
@@ -78,8 +91,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     repeated = (rows.select("page", digest.alias("digest")).where("digest is not null").groupBy("digest")
                 .agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1"))
     (rows.withColumn("digest", digest).join(repeated, "digest", "left").select("page", "url", "payload", "original")
-     .mapInArrow(partial(_members, date=date, level=level), "member binary").select(F.col("member").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
+     .mapInArrow(partial(_members, date=date, level=level, row_bytes=archive_bytes // _ROWS), "member binary").select(F.col("member").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", _ROWS).text(path))
 
 
 class Record(NamedTuple):

@@ -190,6 +190,18 @@ def test_warc_round_trip(spark, scratch_dir):
         assert record.kind == "revisit" or bytes(record.payload) == (html or "").encode()
 
 
+def test_archives_end_by_bytes(spark, scratch_dir):
+    rng = random.Random(6)
+    pages = [(i, None, rng.randbytes(rng.choice([10, 4000, 30_000])).hex()) for i in range(150)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write_archives(frame.coalesce(1), f"{scratch_dir}/w", archive_bytes=800_000)
+    sizes = [os.path.getsize(f"{scratch_dir}/w/{n}") for n in os.listdir(f"{scratch_dir}/w") if n.startswith("part")]
+    assert len(sizes) > 2 and max(sizes) <= 800_000
+    assert {r.name: bytes(r.payload).decode() for r in warc.read_archives(spark, f"{scratch_dir}/w").collect()} == {f"urn:page:{i}": t for i, _, t in pages}
+    warc.write_archives(frame.limit(0), f"{scratch_dir}/none")
+    assert warc.read_archives(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_line_quality_tells_held_out_junk(spark):
     rng = random.Random(4)
     good = lambda: "\n".join(" ".join(rng.choices(WORDS, k=12)).capitalize() + "." for _ in range(4))
