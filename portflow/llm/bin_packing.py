@@ -15,6 +15,8 @@ that length. Spark counts and ranks; no piece passes through the driver.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
@@ -27,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from portflow.llm.arrow_text import row_slices
 from portflow.llm.part_memory import PartMemory
@@ -35,6 +38,7 @@ from portflow.session import work_dir
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # One row per input partition and length, about 32 bytes each.
 MAX_BROADCAST_COUNTS = 1_000_000
+_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 _PIECES = "doc_id long, piece int, start long, length int, tokens binary, part int, nth long"
 
 
@@ -99,13 +103,31 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Plan:
     return Plan(*columns, n_sequences=sequences)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> PartMemory:
-    """Ids of the parts between white space, which no token of this kind of model crosses."""
+    """Ids of the parts between white space, which no token of this kind of model crosses.
+
+    Most parts are a word of small Latin letters, with or without punctuation after it. The two
+    go to the model on their own, past its normaliser and splitter, which would leave them alone.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    model = Tokenizer.from_file(path)
-    return PartMemory(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in
-                                     model.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)])
+    tokenizer = Tokenizer.from_file(path)
+    model, as_bytes = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+    spelling = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
+    runs = PartMemory(lambda parts: [_packed([t.id for t in model.tokenize(p if p.isascii() else p.translate(spelling))]) for p in parts])
+
+    def encode(parts: list[bytes]) -> list[bytes]:
+        texts = [p.decode() for p in parts]
+        plain = [_PLAIN_WORD.fullmatch(t) for t in texts]
+        words = iter(runs([m.groups("") for m in plain if m]))
+        others = iter(tokenizer.encode_batch_fast([t for t, m in zip(texts, plain) if not m], add_special_tokens=False))
+        return [b"".join(next(words)) if m else _packed(next(others).ids) for m in plain]
+
+    return PartMemory(encode)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -144,8 +166,9 @@ def pack_sequences(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``end`` follows every document, so null and empty texts have a piece of one id.
     Only documents longer than a sequence are cut. Ids may be null or repeat; other
     columns are not read. ``tokenizer`` is a file that every executor can read; by
-    default it lies in the folder that TOKENIZER_DIR names. It must treat parts
-    between white space on their own and ignore capitals. Empty tables give no row.
+    default it lies in the folder that TOKENIZER_DIR names. It must be a byte-level
+    model that treats white space, runs of letters and runs of punctuation on their
+    own and ignores capitals. Empty tables give no row.
     """
     if capacity < 1:
         raise ValueError("a sequence has one token at least")
