@@ -6,9 +6,11 @@ number of occurrences of its terms. As a term's impact grows with its
 occurrences, reading a query's cells never gives less than the document's score.
 
 A search first bounds all documents that way, many queries and documents at a
-time. The documents with the highest bounds are then scored exactly from their
-texts, which gives each query a score that its last result must reach. Every
-document whose bound reaches it is scored too, and no other can be a result.
+time. Several times as many documents as asked for, those with the highest bounds,
+are then scored exactly from their texts, which gives each query a score that its
+last result must reach. Every document whose bound reaches it is scored too, and no
+other can be a result. Most cells are empty, so that few terms share one and few
+bounds are much too high; empty cells cost next to nothing once compressed.
 
 The index is built in one pass over the texts and serves any queries. Terms are
 compared by 64-bit hashes when they are counted, and as text when scored.
@@ -32,7 +34,8 @@ from pyspark.sql import functions as F
 from portflow.llm.arrow_text import binaries, find_words, hash_spans, row_slices, text_bytes
 from portflow.session import work_dir
 
-CELLS_PER_TERM = 4
+CELLS_PER_TERM = 16
+AHEAD = 10  # times as many documents as asked for are scored first
 FULL_CELL = 255  # stands for as many occurrences or more
 BLOCK_TERMS = 500_000  # of queries that are looked up together, about 16 MB
 _INDEX = "doc_id long, n_terms long, sketch binary, term long, n_docs long, kind string"
@@ -115,7 +118,7 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
     """Write the index of all rows of ``docs`` below ``path``, a new folder."""
     (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
      .mapInArrow(_sketch_batches, _INDEX)
-     .write.partitionBy("kind").parquet(path))
+     .write.option("compression", "zstd").partitionBy("kind").parquet(path))
 
 
 def read_index(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -148,8 +151,10 @@ def _bound_batches(batches: Iterator[pa.RecordBatch], queries: Queries, n_docs:
                 some = np.array(rows[at:at + step])
                 table = np.frombuffer(b"".join(sketches[i] for i in some), np.uint8).reshape(len(some), cells).T
                 used, place = np.unique(cell, return_inverse=True)
-                table = table[used].astype(np.int64)
-                impacts = np.where(table == FULL_CELL, 1_000_000, impact(table, factor[some])).astype(np.float64)
+                table = table[used]
+                impacts, filled = np.zeros(table.shape), np.nonzero(table)
+                times = table[filled].astype(np.int64)
+                impacts[filled] = np.where(times == FULL_CELL, 1_000_000, impact(times, factor[some][filled[1]]))
                 for q, (a, b) in enumerate(zip(queries.starts, queries.starts[1:])):
                     bound = queries.weights[a:b] @ impacts[place[a:b]]
                     good = np.flatnonzero(bound >= max(1, least[q]) if least is not None else bound > 0)
@@ -209,7 +214,7 @@ def _search_block(spark: SparkSession, docs: DataFrame, index: str, block: list[
     texts = docs.where("doc_id is not null")
 
     def bounds(least: np.ndarray | None) -> DataFrame:
-        return sketches.mapInArrow(partial(_bound_batches, queries=queries, n_docs=totals[0], all_terms=totals[1], k=k, least=least),
+        return sketches.mapInArrow(partial(_bound_batches, queries=queries, n_docs=totals[0], all_terms=totals[1], k=AHEAD * k, least=least),
                                    "query int, doc_id long, bound long")
 
     def scores(pairs: DataFrame) -> DataFrame:
@@ -219,9 +224,9 @@ def _search_block(spark: SparkSession, docs: DataFrame, index: str, block: list[
         return scored.groupBy("query", "doc_id").agg(F.max("score").alias("score"))  # a repeated document counts once
 
     order = [F.desc("score"), F.asc("doc_id")]
-    first = scores(best_of(bounds(None), "query", [F.desc("bound"), F.asc("doc_id")], k)).checkpoint()
+    first = scores(best_of(bounds(None), "query", [F.desc("bound"), F.asc("doc_id")], AHEAD * k)).checkpoint()
     least = np.zeros(len(block), np.int64)
-    for row in first.groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") >= k).collect():
+    for row in best_of(first, "query", order, k).groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") >= k).collect():
         least[row.query] = row.least
     rest = bounds(least).join(first.select("query", "doc_id"), ["query", "doc_id"], "left_anti")
     found = best_of(first.unionByName(scores(rest)).where("score > 0"), "query", order, k)
