@@ -15,11 +15,11 @@ that length. Spark counts and ranks; no piece passes through the driver.
 from __future__ import annotations
 
 import os
-import re
-import struct
+import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, Split
 
 from portflow.llm.arrow_text import row_slices
 from portflow.llm.part_memory import PartMemory
@@ -38,7 +38,6 @@ from portflow.session import work_dir
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # One row per input partition and length, about 32 bytes each.
 MAX_BROADCAST_COUNTS = 1_000_000
-_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 _PIECES = "doc_id long, piece int, start long, length int, tokens binary, part int, nth long"
 
 
@@ -103,29 +102,75 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Plan:
     return Plan(*columns, n_sequences=sequences)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+class _PlainWords:
+    """Encodes words of small Latin letters, with or without punctuation after them, all in one go.
+
+    Most parts of a text are such words. The tokenizer's normaliser would leave them alone, and its
+    splitter would only part the letters from the punctuation. Both cost more than the model itself,
+    so these words go to the model alone, spelled in its alphabet and parted by blanks. A model that
+    doesn't mark the last token of a word can't be used this way; then no word is plain.
+    """
+
+    _LETTER, _MARK, _OTHER = 1, 2, 3
+    _LINE = 512  # words; longer lines take more time a word
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = Tokenizer(tokenizer.model)
+        self.tokenizer.pre_tokenizer = Split(" ", "removed")
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.kind = np.full(256, self._OTHER, np.uint8)
+        self.kind[[*string.punctuation.encode()]] = self._MARK
+        # ß to ÿ without the division sign: a first byte of C3 and a second one that no other letter with it has.
+        self.kind[[*string.ascii_lowercase.encode(), 0xC3, *range(0x9F, 0xB7), *range(0xB8, 0xC0)]] = self._LETTER
+        self.kind[[*b" \n"]] = 0
+        # Before each byte a place for a blank; a byte beyond ASCII is spelled as a letter of two bytes.
+        self.spelling = np.zeros((256, 3), np.uint8)
+        self.spelling[:, 0], self.spelling[:, 1] = ord(" "), np.arange(256)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        for letter in map(chr, range(0xDF, 0x100)):
+            spelled = as_bytes.pre_tokenize_str(letter)[0][0]
+            self.spelling[[*letter.encode()], 1:] = [[*c.encode()] for c in spelled]
+
+    def __call__(self, parts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """Which parts are plain, and the ids of those."""
+        if not parts or not self.closes.any():
+            return np.zeros(len(parts), bool), []
+        data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
+        size = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+        kind = self.kind[data]
+        before = np.append(np.uint8(0), kind[:-1])
+        odd = (kind == self._OTHER) | (kind == self._LETTER) & (before == self._MARK) | (kind == self._MARK) & (before == 0)
+        plain = ~np.logical_or.reduceat(odd, np.cumsum(size) - size)
+        if not plain.any():
+            return plain, []
+        taken = np.repeat(plain, size)
+        data, size = data[taken], size[plain]
+        ends = np.cumsum(size)
+        data[ends[self._LINE - 1::self._LINE] - 1] = ord("\n")
+        marked = (kind == self._MARK)[taken] & (before == self._LETTER)[taken]
+        spelled = self.spelling[data][np.stack([marked, np.ones(len(data), bool), data > 0x7F], axis=1)]
+        lines = self.tokenizer.encode_batch_fast(spelled.tobytes().decode().split("\n"), add_special_tokens=False)
+        ids = np.concatenate([np.array(line.ids, "<u4") for line in lines])
+        words = np.cumsum(1 + np.add.reduceat(marked, ends - size, dtype=np.int64))
+        cuts = [0, *(4 * np.flatnonzero(self.closes[ids])[words - 1] + 4).tolist()]
+        packed = ids.tobytes()
+        return plain, [packed[a:b] for a, b in pairwise(cuts)]
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> PartMemory:
-    """Ids of the parts between white space, which no token of this kind of model crosses.
-
-    Most parts are a word of small Latin letters, with or without punctuation after it. The two
-    go to the model on their own, past its normaliser and splitter, which would leave them alone.
-    """
+    """Ids of the parts between white space, which no token of this kind of model crosses."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(path)
-    model, as_bytes = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
-    spelling = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
-    runs = PartMemory(lambda parts: [_packed([t.id for t in model.tokenize(p if p.isascii() else p.translate(spelling))]) for p in parts])
+    plain_words = _PlainWords(tokenizer)
 
     def encode(parts: list[bytes]) -> list[bytes]:
-        texts = [p.decode() for p in parts]
-        plain = [_PLAIN_WORD.fullmatch(t) for t in texts]
-        words = iter(runs([m.groups("") for m in plain if m]))
-        others = iter(tokenizer.encode_batch_fast([t for t, m in zip(texts, plain) if not m], add_special_tokens=False))
-        return [b"".join(next(words)) if m else _packed(next(others).ids) for m in plain]
+        plain, found = plain_words(parts)
+        texts = [p.decode() for p in compress(parts, ~plain)]
+        words, others = iter(found), iter(tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return [next(words) if p else np.array(next(others).ids, "<u4").tobytes() for p in plain.tolist()]
 
     return PartMemory(encode)
 

@@ -26,9 +26,9 @@ class PartMemory:
         if len(self.known) * (_OVERHEAD + self.longest) > self.limit:
             self.known = {}
         new = list(set().union(*rows).difference(self.known))
-        found = dict(zip(new, self.compute(new)))
-        self.known.update((p, v) for p, v in found.items() if len(p) <= self.longest)
-        # Each long part is in ``found``, each other part in ``known``.
-        kept = self.known.__getitem__
-        look_up = kept if all(len(p) <= self.longest for p in new) else lambda p: found[p] if p in found else kept(p)
-        return [list(map(look_up, row)) for row in rows]
+        self.known.update(zip(new, self.compute(new)))
+        results = [list(map(self.known.__getitem__, row)) for row in rows]
+        for part in new:
+            if len(part) > self.longest:
+                del self.known[part]
+        return results

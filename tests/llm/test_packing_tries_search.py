@@ -73,6 +73,16 @@ def test_packed_tokens_are_those_of_the_library(spark, docs, monkeypatch, broadc
     assert bin_packing.pack_sequences(docs.limit(0)).count() == 0
 
 
+def test_odd_words_have_the_tokens_of_the_library():
+    from tokenizers import Tokenizer
+
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], bin_packing.DEFAULT_TOKENIZER), random.Random(1)
+    texts = ["".join(rng.choices("aabcdeéßÿ÷öÖµ'.,!sStT09 \n中ñ<|>", k=rng.randint(0, 40))) for _ in range(5000)]
+    found = bin_packing._encoder(path)([bin_packing.split_words(t) for t in texts])
+    want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(b"".join(parts), "<u4").tolist() for parts in found] == [w.ids for w in want]
+
+
 def test_long_parts_are_not_remembered():
     asked = []
     memory = PartMemory(lambda parts: [asked.append(p) or len(p) for p in parts], limit=2000, longest=5)
