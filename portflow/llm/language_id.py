@@ -1,10 +1,13 @@
 """Language recognition with high-dimensional n-gram profiles.
 
-Every letter has a random vector of -1 and 1. An n-gram binds its letters'
-vectors, each shifted by its place in the n-gram, by multiplication; a text is
-the sum of its n-grams' vectors. Texts of one language point the same way, so a
-language's prototype is the sum of its texts, and a document has the language
-whose prototype has the largest cosine with it.
+Every letter of Unicode has a random vector of -1 and 1, drawn from a hash of its
+code point. An n-gram binds its letters' vectors, each shifted by its place in the
+n-gram, by multiplication; a text is the sum of its n-grams' vectors. Texts of one
+language point the same way, so a language's prototype is the sum of its texts,
+and a document has the language whose prototype has the largest cosine with it.
+
+Vectors are kept as bits, of which a set one stands for -1. To multiply is then to
+combine bits by exclusive or, and whole 64-bit words are shifted.
 """
 
 from __future__ import annotations
@@ -17,54 +20,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portflow.llm.arrow_text import row_slices
+from portflow.llm.arrow_text import mix, row_slices
 
 UNKNOWN = "und"
 DIMENSIONS = 512
-_POINTS = 0x40000  # all letters lie below this code point
-_LETTERS = 40  # symbols: 0 for everything between words, the rest for letters
+_BITS = 18  # all letters lie below this power of two
+_GRAMS = 1 << 14  # vectors unpacked at once
 
 
 @lru_cache(maxsize=1)
-def _symbols() -> np.ndarray:
-    """The symbol of each code point; the cases of a letter share one, as do some rare letters."""
-    table = np.zeros(_POINTS, np.uint8)
-    for point in range(_POINTS):
-        char = chr(point)
-        if char.isalpha():
-            low = ord(char.lower()[0])
-            table[point] = low - 96 if 97 <= low <= 122 else 27 + low % (_LETTERS - 27)
-    return table
+def _letters() -> np.ndarray:
+    """For each code point the letter it stands for, in lower case, or 0 for what isn't a letter."""
+    return np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(1 << _BITS))], np.int64)
 
 
 @lru_cache(maxsize=1)
-def _trigram_vectors() -> np.ndarray:
-    """The bound vector of each three symbols."""
-    letters = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (_LETTERS, DIMENSIONS))
-    pairs = np.roll(letters, 2, axis=1)[:, None] * np.roll(letters, 1, axis=1)[None]
-    return (pairs[:, :, None] * letters[None, None]).reshape(-1, DIMENSIONS)
-
-
-def _gram_counts(texts: list[str | None]) -> Iterator[np.ndarray | None]:
-    """How often each text has each three symbols in a row; None if it has no letter."""
-    symbols = _symbols()
-    for text in texts:
-        points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-        found = np.zeros(len(points) + 2, np.int64)
-        found[1:-1] = symbols.take(points, mode="clip")
-        if not found.any():
-            yield None
-            continue
-        keep = np.ones(len(found), bool)
-        keep[1:] = (found[1:] | found[:-1]) > 0  # one blank between words, and one at either end
-        found = found[keep]
-        yield np.bincount((found[:-2] * _LETTERS + found[1:-1]) * _LETTERS + found[2:])
-
-
-def _profile(counts: np.ndarray) -> np.ndarray:
-    """The sum of the vectors of all n-grams, as a unit vector."""
-    grams = np.flatnonzero(counts > 0)
-    return _unit(counts[grams].astype(np.float32) @ _trigram_vectors()[grams].astype(np.float32))
+def _letter_vectors() -> np.ndarray:
+    words = DIMENSIONS // 64
+    return mix(np.arange(1, (words << _BITS) + 1, dtype=np.uint64)).reshape(-1, words)
+
+
+def _profile(text: str | None) -> np.ndarray | None:
+    """The sum of the vectors of each three symbols in a row, as a unit vector; None if no letter is among them."""
+    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
+    found = np.zeros(len(points) + 2, np.int64)
+    found[1:-1] = _letters().take(points, mode="clip")
+    if not found.any():
+        return None
+    keep = np.ones(len(found), bool)
+    keep[1:] = (found[1:] | found[:-1]) > 0  # one blank between words, and one at either end
+    found = found[keep]
+    grams, counts = np.unique((found[:-2] << _BITS | found[1:-1]) << _BITS | found[2:], return_counts=True)
+    letters, last, total = _letter_vectors(), (1 << _BITS) - 1, np.zeros(DIMENSIONS, np.float32)
+    for a in range(0, len(grams), _GRAMS):
+        part, weights = grams[a:a + _GRAMS], counts[a:a + _GRAMS].astype(np.float32)
+        bound = np.roll(letters[part >> 2 * _BITS], 2, axis=1) ^ np.roll(letters[part >> _BITS & last], 1, axis=1) ^ letters[part & last]
+        total += weights.sum() - 2 * (weights @ np.unpackbits(bound.view(np.uint8), axis=1).astype(np.float32))
+    return _unit(total)
 
 
 def _unit(vector: np.ndarray) -> np.ndarray:
@@ -72,18 +64,15 @@ def _unit(vector: np.ndarray) -> np.ndarray:
 
 
 def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One profile per language and task, in which each text weighs the same, and the number of texts."""
+    """One profile per language and task, in which each text weighs the same."""
     sums: dict[str, np.ndarray] = {}
-    texts: dict[str, int] = {}
     for batch in batches:
         for part in row_slices(batch):
-            for lang, counts in zip(part.column("lang").to_pylist(), _gram_counts(part.column("text").to_pylist())):
-                if counts is not None:
-                    total = sums.setdefault(lang, np.zeros(_LETTERS ** 3))
-                    total[:len(counts)] += _unit(counts)
-                    texts[lang] = texts.get(lang, 0) + 1
+            for lang, profile in zip(part.column("lang").to_pylist(), map(_profile, part.column("text").to_pylist())):
+                if profile is not None:
+                    sums[lang] = sums.get(lang, 0.0) + profile.astype(np.float64)
     if sums:
-        yield pa.RecordBatch.from_pydict({"lang": list(sums), "profile": [(texts[k] * _profile(v)).astype(np.float64) for k, v in sums.items()]})
+        yield pa.RecordBatch.from_pydict({"lang": list(sums), "profile": list(sums.values())})
 
 
 def learn_prototypes(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> dict[str, np.ndarray]:
@@ -113,8 +102,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
         for batch in batches:
             for part in row_slices(batch):
                 names, scores = [], []
-                for counts in _gram_counts(part.column("text").to_pylist()):
-                    cosines = matrix @ _profile(counts) if counts is not None and langs else np.zeros(0)
+                for profile in map(_profile, part.column("text").to_pylist()):
+                    cosines = matrix @ profile if profile is not None else np.zeros(0)
                     best = int(np.argmax(cosines)) if len(cosines) else -1
                     names.append(langs[best] if best >= 0 else UNKNOWN)
                     scores.append(min(max(float(cosines[best]), 0.0), 1.0) if best >= 0 else 0.0)

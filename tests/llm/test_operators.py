@@ -227,3 +227,32 @@ def test_letters_beyond_the_basic_plane_have_a_language(spark):
     docs = spark.createDataFrame([(1, "𐐨𐑉𐐪𐑋𐐲𐑌 𐐺𐐳𐐿", "eng"), (2, "один два три", "rus")], "doc_id long, text string, lang string")
     got = language_id.identify_languages(docs, language_id.learn_prototypes(docs)).collect()
     assert {r.doc_id: r.lang_pred for r in got} == {1: "eng", 2: "rus"}
+
+
+def test_languages_of_other_alphabets(spark):
+    """Languages made up for the test, two to an alphabet, that use the same letters in other sequences."""
+    rng = random.Random(6)
+    texts = []
+    for first, size in ((0x430, 32), (0x5D0, 27), (0x621, 26), (0x905, 50), (0x3B1, 17), (0x4E00, 3000), (0xAC00, 3000)):
+        for half in range(2):
+            words = ["".join(chr(first + rng.randrange(size)) for _ in range(rng.randint(2, 5))) for _ in range(150)]
+            texts += [(" ".join(rng.choices(words, k=60)), f"{first:x}-{half}") for _ in range(30)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    learned, asked = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")
+    found = language_id.identify_languages(asked, language_id.learn_prototypes(learned)).join(asked, "doc_id")
+    assert found.where("lang = lang_pred").count() >= 0.97 * asked.count()
+
+
+def test_profiles_equal_a_plain_sum_of_bound_vectors():
+    signs = lambda c: 1 - 2 * np.unpackbits(language_id._letter_vectors()[ord(c) if c != " " else 0].view(np.uint8)).astype(int)
+    text = "Ein ein, Жук!"
+    symbols = " ein ein жук "
+    total = sum(np.roll(signs(a), 128) * np.roll(signs(b), 64) * signs(c) for a, b, c in zip(symbols, symbols[1:], symbols[2:]))
+    np.testing.assert_allclose(language_id._profile(text), total / np.linalg.norm(total), atol=1e-6)
+
+
+def test_no_documents_have_no_language(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert language_id.learn_prototypes(none) == {} and language_id.identify_languages(none, {}).count() == 0
+    some = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
+    assert [r.lang_pred for r in language_id.identify_languages(some, {}).collect()] == ["und"]
