@@ -298,7 +298,8 @@ def code_crosswalk(crossings: DataFrame, ports: DataFrame, radius_km: float = 10
     spelled = (crossings.where(F.col("port_code").isNotNull() & F.col("port_name").isNotNull())
                .groupBy("port_code", "port_name").agg(F.count(F.lit(1)).alias("_n")))
     best_name = F.min(F.struct((-F.col("_n")).alias("k"), F.col("port_name").alias("name"))).getField("name")
-    names = spelled.groupBy("port_code").agg(best_name.alias("crossing_name"))
+    # Names are split once a port, not once a pair.
+    names = spelled.groupBy("port_code").agg(best_name.alias("crossing_name")).withColumn("_a", name_tokens("crossing_name"))
     sites = crossing_sites(crossings)
     psites = port_sites(ports)
     near = within_radius(sites, psites, radius_km).select("port_code", "port", "distance_km")
@@ -306,9 +307,8 @@ def code_crosswalk(crossings: DataFrame, ports: DataFrame, radius_km: float = 10
                .select("port_code", F.col("nearest").alias("port"), "distance_km"))
     cands = (near.unionByName(closest).groupBy("port_code", "port")
              .agg(F.min("distance_km").alias("distance_km")))
-    port_names = latest_reports(ports).select("port", F.col("port_name").alias("principal_name"))
-    c = (cands.join(names, "port_code", "left").join(port_names, "port", "left")
-         .withColumn("_a", name_tokens("crossing_name")).withColumn("_b", name_tokens("principal_name")))
+    port_names = latest_reports(ports).select("port", F.col("port_name").alias("principal_name")).withColumn("_b", name_tokens("principal_name"))
+    c = cands.join(names, "port_code", "left").join(port_names, "port", "left")
     union = F.size(F.array_union("_a", "_b"))
     jaccard = F.when(union > 0, F.size(F.array_intersect("_a", "_b")) / union).otherwise(F.lit(0.0))
     c = c.withColumn("name_similarity", F.coalesce(jaccard, F.lit(0.0)).cast("double"))

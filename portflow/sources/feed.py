@@ -158,16 +158,19 @@ def file_headers(feed_lines: DataFrame) -> DataFrame:
     return first.select("file_name", F.col("text").alias("header_text"), parse_record("text").alias("header"))
 
 
-def with_headers(records: DataFrame, headers: DataFrame) -> DataFrame:
+def with_headers(records: DataFrame, headers: DataFrame, feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Attach each file's header to its records.
 
-    Joining on the file name alone would send a whole file to one task, so the
-    header table (one row per file) is broadcast once its row count is checked.
+    Joining on the file name alone would send a whole file to one task. The header
+    table (one row per file) is broadcast if its row count allows it; otherwise
+    each block of ``block_lines`` lines gets a copy of its file's header, so that
+    the blocks of a large file are joined in as many tasks.
     """
-    n_files = headers.count()
-    if n_files <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    return records.join(headers, "file_name", "left")
+    if headers.count() <= MAX_BROADCAST_FILES:
+        return records.join(F.broadcast(headers), "file_name", "left")
+    block = F.floor(F.col("line_no") / block_lines).alias("_block")
+    blocks = feed_lines.select("file_name", block).distinct().join(headers, "file_name")
+    return records.select("*", block).join(blocks, ["file_name", "_block"], "left").drop("_block")
 
 
 def classified_records(feed_lines: DataFrame) -> DataFrame:
@@ -178,7 +181,7 @@ def classified_records(feed_lines: DataFrame) -> DataFrame:
     fields, header, n_fields, n_expected, kind.
     """
     records = assemble_records(feed_lines)
-    r = with_headers(records, file_headers(feed_lines)).withColumn("fields", parse_record("text"))
+    r = with_headers(records, file_headers(feed_lines), feed_lines).withColumn("fields", parse_record("text"))
     n_fields, n_expected = F.size("fields"), F.size("header")
     kind = (F.when(F.col("line_no") == 1, "header")
             .when(F.col("text") == "", "blank")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from portflow.session import case_sensitive, checkpoint_root
 from portflow.sources.feed import (EXPECTED_HEADERS, classified_records, dataset_of, file_headers,
                                    missing_to_null, record_fields)
+from portflow.sources.files import publish_snapshot, scan_snapshot
 from portflow.sources.releases import Releases
 
 INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
@@ -222,9 +223,11 @@ def infer_types(fields: DataFrame) -> DataFrame:
 def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
     """Publish every delivered dataset, whatever its name and columns, with types inferred from its values.
 
-    Each dataset's records replace ``<out_root>/<dataset>.parquet``; its columns are
-    those of all its files (without ``Point`` for crossings), NULL where a file
-    lacks them. Records with a wrong field count go to ``<out_root>/_ragged``.
+    Each dataset's records replace its snapshot below ``out_root``, which
+    :func:`~portflow.sources.files.scan_snapshot` reads; until the new rows are all
+    written, the old ones stay. Its columns are those of all its files (without
+    ``Point`` for crossings), NULL where a file lacks them. Records with a wrong
+    field count become the snapshot ``records`` below ``<out_root>/_ragged``.
     Returns one row per dataset and column: type, rows, NULLs and distinct values.
     Names that differ only in case are columns of their own; to read such a snapshot,
     set ``spark.sql.caseSensitive``. Parsed records are written once and read back, since inference and the
@@ -233,8 +236,8 @@ def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
     spark = feed_lines.sparkSession
     checkpoint_root(spark)
     records = classified_records(feed_lines).where(F.col("kind").isin("good", "ragged")).withColumn("dataset", dataset_of("file_name")).checkpoint()
-    (records.where(F.col("kind") == "ragged").select("dataset", "file_name", "line_no", F.col("text").alias("raw"))
-     .write.mode("overwrite").parquet(f"{out_root}/_ragged"))
+    ragged = records.where(F.col("kind") == "ragged").select("dataset", "file_name", "line_no", F.col("text").alias("raw"))
+    publish_snapshot(ragged, f"{out_root}/_ragged", "records")
     columns: dict[str, list] = {}
     for row in infer_types(record_fields(records)).orderBy("dataset", "column_name").collect():
         if (row.dataset, row.column_name) != ("crossings", "Point"):
@@ -247,12 +250,12 @@ def publish_datasets(feed_lines: DataFrame, out_root: str) -> DataFrame:
             known = F.when(F.array_contains("header", column.column_name), raw)
             return (known if column.inferred_type == "string" else known.cast(column.inferred_type)).alias(column.column_name)
 
-        path = f"{out_root}/{quote(dataset, safe=' ')}.parquet"
-        names = [f(f"c{i}").alias(f"{name}{i}") for i in range(len(found)) for name, f in (("known", F.count), ("distinct", F.count_distinct))]
+        name = quote(dataset, safe=" ")
+        counts = [f(f"c{i}").alias(f"{what}{i}") for i in range(len(found)) for what, f in (("known", F.count), ("distinct", F.count_distinct))]
         with case_sensitive(spark):
             rows = records.where((F.col("dataset") == dataset) & (F.col("kind") == "good"))
-            rows.select(*map(typed, found)).write.mode("overwrite").parquet(path)
-            n = spark.read.parquet(path).toDF(*[f"c{i}" for i in range(len(found))]).agg(F.count(F.lit(1)).alias("n"), *names).first()
+            publish_snapshot(rows.select(*map(typed, found)), out_root, name)
+            n = scan_snapshot(spark, out_root, name).toDF(*[f"c{i}" for i in range(len(found))]).agg(F.count(F.lit(1)).alias("n"), *counts).first()
         profiles += [(dataset, c.column_name, c.inferred_type, n["n"], n["n"] - n[f"known{i}"], n[f"distinct{i}"]) for i, c in enumerate(found)]
     return spark.createDataFrame(profiles, "dataset string, column_name string, data_type string, n_rows long, n_nulls long, n_distinct long")
 

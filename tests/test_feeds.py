@@ -217,3 +217,13 @@ def test_ports_fields_match_normalised_header_names(spark, scratch_dir):
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     got = ingest_dataset(df, "ports", scratch_dir).snapshot.collect()
     assert [tuple(r) for r in got] == [("ports.x.csv", 2, 101, "Port of A, XX", 2023, 10, 5, 5, None, 1, 1.5, 2.5)]
+
+
+def test_headers_reach_all_blocks_of_many_files(spark, monkeypatch):
+    lines = [(f"d.{f}.csv", n, f"c{f}" if n == 1 else str(n)) for f in range(3) for n in range(1, 6 * f + 3)]
+    feed = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    records, headers = feedlib.assemble_records(feed), feedlib.file_headers(feed)
+    want = sorted(tuple(r) for r in feedlib.with_headers(records, headers, feed).collect())
+    monkeypatch.setattr(feedlib, "MAX_BROADCAST_FILES", 0)
+    got = feedlib.with_headers(records, headers, feed, block_lines=4)
+    assert sorted(tuple(r) for r in got.collect()) == want and len(want) == len(lines)

@@ -1,7 +1,9 @@
 import pytest
 
 from portflow.plans import feeds
+from portflow.sources.files import scan_snapshot
 from portflow.sources.ingest import publish_datasets
+from portflow.sources.releases import Releases
 from tests.conftest import sf_dir
 
 
@@ -13,9 +15,21 @@ def test_any_dataset_is_published_with_its_types(spark, scratch_dir):
     got = publish_datasets(spark.createDataFrame(rows, "file_name string, line_no long, line string"), scratch_dir)
     assert sorted(tuple(r)[1:] for r in got.collect()) == [
         ("Fare", "double", 4, 2, 2), ("Id", "bigint", 4, 0, 2), ("Late", "boolean", 4, 2, 2), ("Name", "string", 4, 1, 2)]
-    snapshot = spark.read.parquet(f"{scratch_dir}/ferry trips.parquet")
+    snapshot = scan_snapshot(spark, scratch_dir, "ferry trips")
     assert sorted(r.Id for r in snapshot.collect()) == [7, 7, 7, 8]
-    assert [r.raw for r in spark.read.parquet(f"{scratch_dir}/_ragged").collect()] == ["9,x"]
+    assert [r.raw for r in scan_snapshot(spark, f"{scratch_dir}/_ragged", "records").collect()] == ["9,x"]
+
+
+def test_a_stopped_run_leaves_the_published_rows(spark, scratch_dir, monkeypatch):
+    lines = lambda *values: spark.createDataFrame([("d.1.csv", i + 1, v) for i, v in enumerate(values)], "file_name string, line_no long, line string")
+    publish_datasets(lines("Id", "1"), scratch_dir)
+    with monkeypatch.context() as patched:
+        patched.setattr(Releases, "make_current", lambda *_: 1 / 0)  # the run stops after its rows are written
+        with pytest.raises(ZeroDivisionError):
+            publish_datasets(lines("Id", "2"), scratch_dir)
+    assert [r.Id for r in scan_snapshot(spark, scratch_dir, "d").collect()] == [1]
+    publish_datasets(lines("Id", "3"), scratch_dir)
+    assert [r.Id for r in scan_snapshot(spark, scratch_dir, "d").collect()] == [3]
 
 
 def test_headers_that_differ_in_case_are_two_columns(spark, scratch_dir):
