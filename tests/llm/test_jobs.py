@@ -88,3 +88,23 @@ def test_pipeline_packs_only_documents_of_the_table(spark, root):
     packed = corpus_pipeline.run(spark, root)
     found = {r.doc for r in packed.select(F.explode("doc_ids").alias("doc")).collect()}
     assert found and found <= {d for d, in _rows(root, "documents", "doc_id")}
+
+
+@pytest.fixture(scope="module")
+def empty_root(spark, tmp_path_factory):
+    """The tables of a folder without any row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in ("documents", "labels", "benchmark", "pages", "embeddings", "conversations"):
+        spark.read.parquet(os.path.join(sf_dir("sf0.001"), f"{table}.parquet")).limit(0).write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.archived_pages, jobs.benchmark_leaks, jobs.benchmark_matches, jobs.document_languages, jobs.document_quality, jobs.document_sequences,
+    jobs.document_tokens, jobs.near_duplicates, jobs.nearest_vectors, jobs.repeated_passages, jobs.source_mix, jobs.training_rows, corpus_pipeline.run])
+def test_empty_tables_give_no_row(spark, empty_root, job):
+    assert job(spark, empty_root).count() == 0
+
+
+def test_no_conversation_leaves_the_root(spark, empty_root):
+    assert jobs.conversation_trie(spark, empty_root).count() <= 1

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -213,6 +214,25 @@ def test_line_quality_tells_held_out_junk(spark):
     assert all((s >= 0.7) == bool(i % 2) for i, s in enumerate(scores[:100])) and all(0 <= s <= 1 for s in scores)
 
 
+def test_line_marginals_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(3)
+    sizes, moves = [4, 1, 6, 2], rng.normal(size=(2, 2))
+    offsets = np.append(0, np.cumsum(sizes))
+    good = rng.normal(size=offsets[-1])
+    chances, pairs = np.zeros(len(good)), np.zeros((2, 2))
+    for first, end in zip(offsets, offsets[1:]):
+        labellings = list(product((0, 1), repeat=end - first))
+        steps = [list(zip(labels, labels[1:])) for labels in labellings]
+        weights = np.exp([good[first:end] @ labels + sum(moves[step] for step in taken) for labels, taken in zip(labellings, steps)])
+        for weight, labels, taken in zip(weights / weights.sum(), labellings, steps):
+            chances[first:end] += weight * np.array(labels)
+            for step in taken:
+                pairs[step] += weight
+    found = line_quality._marginals(good, moves, offsets)
+    np.testing.assert_allclose(found[0], chances)
+    np.testing.assert_allclose(found[1], pairs)
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     prototypes = language_id.learn_prototypes(docs.where(~language_id.is_held_out()))
