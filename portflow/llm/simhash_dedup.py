@@ -10,7 +10,8 @@ fingerprint is then cut into two halves, each with a table of its own. If two
 fingerprints differ in d bits or fewer, their first halves lie within
 d // 2 bits or their second halves within (d - 1) // 2. Every fingerprint
 therefore looks up the small Hamming ball around each of its halves, and the
-complete distance decides about each match.
+complete distance decides about each match. All tables here grow with the
+documents, so they are joined by sorting; a broadcast would gather them in one process.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def _links(prints: DataFrame, max_distance: int) -> DataFrame:
               .where(F.col("own").bitwiseAND(F.col("change")).bitwiseAND(-F.col("change")) == 0)
               .select("half", F.col("own").bitwiseXOR(F.col("change")).alias("key"), "fingerprint", F.col("node").alias("u")))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
-    return probes.join(table, ["half", "key"]).where((F.col("u") != F.col("v")) & (distance <= max_distance)).select("u", "v")
+    return probes.join(table.hint("merge"), ["half", "key"]).where((F.col("u") != F.col("v")) & (distance <= max_distance)).select("u", "v")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3,
@@ -116,8 +117,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     distinct = prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("node"))
     if max_distance:
         reach = smallest_reachable(_links(distinct, max_distance)).withColumnRenamed("u", "node")
-        distinct = distinct.join(reach, "node", "left")
+        distinct = distinct.join(reach.hint("merge"), "node", "left")
     else:
         distinct = distinct.withColumn("component_id", F.lit(None).cast("long"))
     groups = distinct.select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", "component_id")

@@ -276,3 +276,11 @@ def test_no_documents_have_no_language(spark):
     assert language_id.learn_prototypes(none) == {} and language_id.identify_languages(none, {}).count() == 0
     some = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in language_id.identify_languages(some, {}).collect()] == ["und"]
+
+
+def test_near_duplicate_groups_are_joined_without_a_broadcast(spark):
+    """Fingerprints and links grow with the documents, so no process may gather them, however few they are here."""
+    docs = spark.createDataFrame([(i, f"made up text number {i % 4} for this test") for i in range(20)], "doc_id long, text string")
+    groups = simhash_dedup.near_duplicate_groups(docs)
+    assert {r.component_id for r in groups.collect()} <= {0, 1, 2, 3}
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
