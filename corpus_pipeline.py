@@ -27,9 +27,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
+    """Of each group of near-duplicates keep the document with the smallest id.
+
+    The ids to drop grow with the documents, so they are sorted in, not broadcast.
+    """
     repeats = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(repeats.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from portflow.llm import decontamination, language_id, line_quality, simhash_dedup, source_mixing, token_packing, vector_search, warc
 from portflow.llm.substring_dedup import dedup_substrings
 from portflow.llm.token_counts import count_tokens
@@ -284,3 +285,10 @@ def test_near_duplicate_groups_are_joined_without_a_broadcast(spark):
     groups = simhash_dedup.near_duplicate_groups(docs)
     assert {r.component_id for r in groups.collect()} <= {0, 1, 2, 3}
     assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicates_are_dropped_without_a_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"made up text number {i % 4} for this test") for i in range(20)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert len(kept.collect()) <= 4
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
