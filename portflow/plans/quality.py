@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from portflow.functions.dates import is_month_text, month_index, parse_month, utc_date
 from portflow.functions.text import nfc
-from portflow.session import read_table, store_dir
+from portflow.session import read_table, store_dir, unsorted_writes
 
 TEXT_CAP = 4096
 MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
@@ -48,7 +48,8 @@ def split_bad_crossings(crossings: DataFrame, out_dir: str) -> tuple[DataFrame,
     """
     tagged = crossings.withColumn("reason", crossing_reason())
     tagged = tagged.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/crossings_checked")
+    with unsorted_writes(crossings.sparkSession, 2):
+        tagged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/crossings_checked")
     back = _checked(crossings.sparkSession, out_dir, tagged.schema)
     return back.where(F.col("status") == "quarantined").drop("status"), clean_crossings(crossings.sparkSession, out_dir, crossings.schema)
 
