@@ -111,7 +111,8 @@ def repair_quarantined(quarantined: DataFrame, clean: DataFrame, out_dir: str) -
             .withColumn("original_date", F.when(F.col("repaired"), F.col("date")))
             .withColumn("date", F.when(F.col("repaired"), date).otherwise(F.col("date"))))
     path = f"{out_dir}/crossings_repaired"
-    rows.write.mode("overwrite").partitionBy("repaired").parquet(path)
+    with unsorted_writes(quarantined.sparkSession, 2):
+        rows.write.mode("overwrite").partitionBy("repaired").parquet(path)
     back = quarantined.sparkSession.read.schema(rows.schema).parquet(path)
     repaired = back.where("repaired").drop("repaired", "reason")
     (repaired.select(*clean.columns, F.lit(None).cast("string").alias("reason"), F.lit("repaired").alias("status"))
