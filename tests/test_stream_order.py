@@ -66,3 +66,13 @@ def test_only_a_missing_path_is_an_empty_table(spark, scratch_dir):
     assert read_if_present(spark, f"{scratch_dir}/none", "a long") is None
     with pytest.raises(Exception):
         read_if_present(spark, f"{scratch_dir}/none", "a long", "no_such_format")
+
+
+@pytest.mark.parametrize("run, read, column", [(jobs.run_monthly_traffic, jobs.read_monthly_traffic, "monthly_count"),
+                                               (jobs.run_port_month_totals, jobs.read_port_month_totals, "total_count")])
+def test_a_batch_stores_only_the_totals_it_changes(spark, scratch_dir, run, read, column):
+    _deliver(spark, f"{scratch_dir}/in", [[("A", 1, 1, INSTANT), ("B", 2, 2, INSTANT)], [("A", 1, 4, INSTANT)]])
+    run(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in").schema, f"{scratch_dir}/c", f"{scratch_dir}/t")
+    stored = spark.read.parquet(f"{scratch_dir}/t").select("batch_id", "port_code", column).collect()
+    assert sorted(map(tuple, stored)) == [(0, 1, 1), (0, 2, 2), (1, 1, 5)]
+    assert sorted((r.port_code, r[column]) for r in read(spark, f"{scratch_dir}/t").collect()) == [(1, 5), (2, 2)]
