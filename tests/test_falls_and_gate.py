@@ -61,3 +61,8 @@ def test_the_gate_holds_faulty_deliveries_only(spark, scratch_dir):
     gate.release(first)
     assert first not in {r.delivery_month for r in gate.load(crossings).where("is_held").collect()}
     assert gate.accepted().where(F.col("received_at") == months[26]).count() == 100 + 5 * 26
+
+
+def test_diverted_traffic_carries_only_the_columns_it_needs(spark):
+    plan = falls.diverted_traffic(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "border" not in plan and "received_at" not in plan
