@@ -41,6 +41,17 @@ def test_lateness_totals_keep_rows_years_out_of_order(spark, scratch_dir):
     assert [(r.total_count, r.n_rows, r.n_late) for r in got] == [(12, 2, 2)]
 
 
+def test_all_measures_of_a_month_share_one_state(spark, scratch_dir):
+    rows = [("A", "SV", 1, "Northern Border", "Jan 2099", measure, value, 1.0, 2.0, datetime.fromisoformat(INSTANT))
+            for measure, value in (("Trucks", 1), ("Buses", 2), (None, 4), ("Trucks", 8))]
+    for _ in range(2):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    jobs.run_late_row_drop(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in").schema, f"{scratch_dir}/c", f"{scratch_dir}/t")
+    assert spark.read.format("statestore").load(f"{scratch_dir}/c").count() == 1
+    got = {r.cargo_type: (r.total_count, r.n_rows, r.n_late) for r in jobs.read_late_row_totals(spark, f"{scratch_dir}/t").collect()}
+    assert got == {"Trucks": (18, 4, 0), "Buses": (4, 2, 0), None: (8, 2, 0)}
+
+
 def test_each_port_has_one_stored_alert(spark, scratch_dir):
     _deliver(spark, f"{scratch_dir}/in", [[("B", 1, 1, INSTANT)], [("A", 1, 1, INSTANT), ("Z", 2, 1, INSTANT)], [("C", 1, 1, "2024-03-14T00:00:00"), ("N", 3, 1, "2024-03-14T00:00:00")]])
     jobs.run_new_port_alerts(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in").schema, f"{scratch_dir}/c", f"{scratch_dir}/t")
