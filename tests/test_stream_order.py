@@ -73,6 +73,14 @@ def test_dedup_keeps_new_rows_of_files_out_of_order(spark, scratch_dir):
     assert sorted(r.port_name for r in spark.read.parquet(f"{scratch_dir}/t").collect()) == ["A", "B"]
 
 
+def test_dedup_compares_nulls_with_stored_rows_without_a_join(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "join", None)
+    _deliver(spark, f"{scratch_dir}/in", [[(None, 1, None, INSTANT)], [(None, 1, None, INSTANT), ("A", None, 1, INSTANT)], [("A", None, 1, INSTANT)]])
+    jobs.run_dedup_deliveries(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in").schema, f"{scratch_dir}/c", f"{scratch_dir}/t")
+    stored = spark.read.parquet(f"{scratch_dir}/t").select("port_name", "port_code", "value").collect()
+    assert sorted(map(tuple, stored), key=repr) == [("A", None, 1), (None, 1, None)]
+
+
 def test_only_a_missing_path_is_an_empty_table(spark, scratch_dir):
     assert read_if_present(spark, f"{scratch_dir}/none", "a long") is None
     with pytest.raises(Exception):
