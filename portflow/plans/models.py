@@ -143,52 +143,72 @@ def nowcast_recent_months(spark: SparkSession, root: str, cutoff: str = "2026-01
 # ---------------------------------------------------------------- levels
 
 def steady_periods(counts: np.ndarray, shortest: int = 12) -> list[int]:
-    """Where the periods of a steady level start, for one series' counts in time order.
+    """Where the periods of a steady level start, for one series' counts in time order."""
+    return steady_periods_of([counts], shortest)[0]
+
+
+def steady_periods_of(series: list[np.ndarray], shortest: int = 12) -> list[list[int]]:
+    """``steady_periods`` of several series, worked out side by side.
 
     Works on logarithms, with odd months and seasonal peaks drawn towards the
     median of the year around them. Cuts are those with the least squared error plus a charge per
     period, which grows with the series' noise; a period has ``shortest`` months
-    at least.
+    at least. Series are columns; a shorter one ends in NaN, which no earlier month depends on.
     """
-    n = len(counts)
+    sizes = np.array([len(counts) for counts in series])
+    n = sizes.max()
     if n < 2 * shortest:
-        return [0]
-    y = np.log(np.maximum(counts.astype(float), 0.5))
-    smooth = pd.Series(y).rolling(shortest + 1, center=True, min_periods=1).median().to_numpy()
-    noise = max(0.05, 1.4826 * float(np.median(np.abs(y - smooth))))
+        return [[0] for _ in series]
+    y = np.full((n, len(series)), np.nan)
+    for i, counts in enumerate(series):
+        y[:len(counts), i] = np.log(np.maximum(counts.astype(float), 0.5))
+    smooth = pd.DataFrame(y).rolling(shortest + 1, center=True, min_periods=1).median().to_numpy()
+    noise = np.maximum(0.05, 1.4826 * np.nanmedian(np.abs(y - smooth), axis=0))
     y = np.clip(y, smooth - 2 * noise, smooth + 2 * noise)
-    sums, squares = np.concatenate([[0], np.cumsum(y)]), np.concatenate([[0], np.cumsum(y * y)])
-    charge = 12 * noise ** 2 * np.log(n)
-    best, start = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    zero = np.zeros((1, len(series)))
+    sums, squares = np.concatenate([zero, np.cumsum(y, axis=0)]), np.concatenate([zero, np.cumsum(y * y, axis=0)])
+    charge = 12 * noise ** 2 * np.log(np.maximum(sizes, 1))
+    best, start = np.full((n + 1, len(series)), np.inf), np.zeros((n + 1, len(series)), int)
     best[0] = -charge
+    lengths, column = np.arange(n, 0, -1)[:, None], np.arange(len(series))
     for end in range(shortest, n + 1):
-        a = np.arange(0, end - shortest + 1)
-        cost = best[a] + charge + squares[end] - squares[a] - (sums[end] - sums[a]) ** 2 / (end - a)
-        start[end] = int(np.argmin(cost))
-        best[end] = cost[start[end]]
-    cuts = [int(start[n])]
-    while cuts[0]:
-        cuts.insert(0, int(start[cuts[0]]))
-    return cuts
+        k = end - shortest + 1  # a period that ends here starts at one of the first k months
+        cost = best[:k] + charge + squares[end] - squares[:k] - (sums[end] - sums[:k]) ** 2 / lengths[n - end:n - end + k]
+        start[end] = np.argmin(cost, axis=0)
+        best[end] = cost[start[end], column]
+    found = []
+    for i, size in enumerate(sizes):
+        cuts = [int(start[size, i]) if size >= 2 * shortest else 0]
+        while cuts[0]:
+            cuts.insert(0, int(start[cuts[0], i]))
+        found.append(cuts)
+    return found
+
+
+SERIES_AT_ONCE = 64
 
 
-def _level_rows(series: pd.DataFrame) -> pd.DataFrame:
-    series = series.sort_values("month_year").reset_index(drop=True)
-    period = np.zeros(len(series), int)
-    period[steady_periods(series["total_count"].to_numpy())] = 1
-    return (series.groupby(["port_code", "measure", np.cumsum(period)], sort=False)
-            .agg(valid_from=("month_year", "first"), valid_to=("month_year", "last"), n_months=("total_count", "size"), mean_count=("total_count", "mean"))
-            .reset_index(level=[0, 1]).rename(columns={"measure": "cargo_type"}))
+def period_starts(counts: pd.Series) -> pd.Series:
+    """Positions at which the steady periods of each series start."""
+    series = list(counts)
+    return pd.Series([starts for i in range(0, len(series), SERIES_AT_ONCE)
+                      for starts in steady_periods_of(series[i:i + SERIES_AT_ONCE])], dtype=object)
 
 
 def traffic_level_periods(spark: SparkSession, root: str) -> DataFrame:
     """Periods of a steady level per port and measure; a new one starts where traffic shifted lastingly.
 
-    Each group holds one row per reported month of a series.
+    A series is one row with an array of its months, so that Python takes many series at a time.
     """
     totals = current_totals(_crossings(spark, root))
-    return totals.groupBy("port_code", "measure").applyInPandas(
-        _level_rows, "port_code long, cargo_type string, valid_from date, valid_to date, n_months int, mean_count double")
+    series = totals.groupBy("port_code", "measure").agg(F.array_sort(F.collect_list(F.struct("month_year", "total_count"))).alias("months"))
+    starts = series.withColumn("starts", F.pandas_udf(period_starts, "array<int>")("months.total_count"))
+    periods = starts.select("port_code", "measure", "months", "starts", F.posexplode("starts").alias("_i", "_start"))
+    end = F.coalesce(F.get("starts", F.col("_i") + 1), F.size("months"))
+    periods = periods.select("port_code", "measure", F.slice("months", F.col("_start") + 1, end - F.col("_start")).alias("p"))
+    total = F.aggregate("p.total_count", F.lit(0).cast("long"), lambda a, b: a + b)
+    return periods.select("port_code", F.col("measure").alias("cargo_type"), F.element_at("p", 1)["month_year"].alias("valid_from"),
+                          F.element_at("p", -1)["month_year"].alias("valid_to"), F.size("p").alias("n_months"), (total / F.size("p")).alias("mean_count"))
 
 
 # ---------------------------------------------------------------- anomalies

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +148,11 @@ def test_level_periods_hold_every_month_once(spark):
     out = models.traffic_level_periods(spark, root)
     months = models.current_totals(spark.read.parquet(f"{root}/crossing_counts.parquet")).count()
     assert out.agg(F.sum("n_months")).first()[0] == months
+
+
+def test_series_side_by_side_have_the_periods_they_have_alone():
+    random = np.random.default_rng(3)
+    series = [np.round(np.exp(random.normal(6, 0.2, n)) * np.where(np.arange(n) < n // 2, 1, 3)).astype(int) for n in (1, 20, 60, 61, 150, 340)]
+    together = models.steady_periods_of(series)
+    assert together == [models.steady_periods(counts) for counts in series]
+    assert together[:2] == [[0], [0]] and [30] == together[2][1:]
