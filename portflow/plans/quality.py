@@ -128,20 +128,21 @@ def repair_quarantined_crossings(spark: SparkSession, root: str) -> DataFrame:
     return repaired.select(*CROSSING_COLUMNS[:5], "original_date", *CROSSING_COLUMNS[5:])
 
 
+def row_fingerprint(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that together tell rows apart, NULLs included."""
+    # A hash passes over NULLs, so which columns are NULL is hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_h{seed}") for seed in (1, 2)]
+
+
 def crossing_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """How many crossings rows break each data-quality rule.
 
-    The table is grouped once by all columns (needed anyway to count exact
-    repeats); every other check is a count weighted by the group size over
-    that result. The NFC check runs on the distinct port names, counted
-    separately so that full rows are shuffled only once.
+    Most checks are plain counts over the rows. Exact repeats are rows beyond the
+    number of distinct 128-bit fingerprints, so that a task keeps only these of its
+    rows and no full row is shuffled. The NFC check runs on the distinct port names.
     """
     c = _crossings(spark, root)
-    grouped = c.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(0)).cast("bigint")
 
     checks = {
         "null_port_code": F.col("port_code").isNull(),
@@ -154,14 +155,12 @@ def crossing_quality_report(spark: SparkSession, root: str) -> DataFrame:
         "untrimmed_text": _blank_edged("port_name") | _blank_edged("measure") | _blank_edged("date"),
         "long_name": F.coalesce(F.char_length("port_name") > TEXT_CAP, F.lit(False)),
     }
-    totals = grouped.agg(
-        F.sum(n).cast("bigint").alias("_total"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("exact_repeat"),
-        *[weighted(cond).alias(name) for name, cond in checks.items()])
+    totals = c.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    distinct = c.select(*row_fingerprint(c.columns)).distinct().agg(F.count(F.lit(1)))
     names = c.where(F.col("port_name").isNotNull()).groupBy("port_name").agg(F.count(F.lit(1)).alias("_n"))
     non_nfc = (names.where(F.col("port_name") != nfc("port_name"))
                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")))
-    row = totals.withColumn("non_nfc_name", non_nfc.scalar())
+    row = totals.withColumn("non_nfc_name", non_nfc.scalar()).withColumn("exact_repeat", F.col("_total") - distinct.scalar())
     order = list(checks) + ["non_nfc_name", "exact_repeat"]
     stacked = row.select(
         F.col("_total"),

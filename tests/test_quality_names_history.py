@@ -109,3 +109,8 @@ def test_name_history_merge_closes_period_on_new_name(spark):
     got = sorted(tuple(r) for r in dim.select("port_code", "port_name", "valid_from", "valid_to", "n_months").collect())
     assert got == [(1, "A", d(2024, 1, 1), d(2024, 2, 1), 2), (1, "B", d(2024, 3, 1), d(2024, 5, 1), 2),
                    (2, "X", d(2024, 1, 1), d(2024, 1, 1), 1)]
+
+
+def test_fingerprints_tell_rows_apart_by_the_column_that_is_null(spark):
+    rows = spark.createDataFrame([("x", None, 0.0), (None, "x", 0.0), ("x", None, -0.0), (None, None, None)], "a string, b string, c double")
+    assert rows.select(*quality.row_fingerprint(rows.columns)).distinct().count() == rows.distinct().count() == 3
