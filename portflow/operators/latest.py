@@ -1,11 +1,8 @@
 """Latest-row-per-key selection as an aggregate instead of a window.
 
 ``max(struct(order..., payload...))`` picks, per key, the row that is greatest
-in the ordering columns. Being an ordinary aggregate it is partially
-aggregated on the map side, so only one candidate row per key and task is
-shuffled; a ``row_number()`` window would shuffle and sort every row. In
-Spark's struct ordering a NULL field sorts lowest, which is the tie rule the
-jobs need ("NULL counting lowest").
+in the ordering columns. In Spark's struct ordering a NULL field sorts lowest,
+which is the tie rule the jobs need ("NULL counting lowest").
 """
 
 from __future__ import annotations
@@ -24,8 +21,13 @@ def latest_struct(order: Sequence[str | Column], payload: Sequence[str]) -> Colu
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the row greatest in ``order``; columns as in ``columns``."""
+    """One row per ``keys``: the row greatest in ``order``; columns as in ``columns``.
+
+    Rows are dealt out by key before they are grouped. Grouping by a struct sorts its
+    input, and a task that reads a large block of mostly different keys would sort,
+    and spill, all of it only to shuffle nearly as many rows.
+    """
     columns = list(columns or df.columns)
     payload = [c for c in columns if c not in keys]
-    picked = df.groupBy(*keys).agg(latest_struct(order, payload).alias("_r"))
+    picked = df.repartition(*keys).groupBy(*keys).agg(latest_struct(order, payload).alias("_r"))
     return picked.select(*[F.col(c) if c in keys else F.col(f"_r.{c}").alias(c) for c in columns])

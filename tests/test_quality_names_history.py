@@ -1,5 +1,6 @@
 import pytest
 
+from portflow.operators.latest import latest_per_key
 from portflow.plans import history, names, quality, reference_sql
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_bag
@@ -114,3 +115,11 @@ def test_name_history_merge_closes_period_on_new_name(spark):
 def test_fingerprints_tell_rows_apart_by_the_column_that_is_null(spark):
     rows = spark.createDataFrame([("x", None, 0.0), (None, "x", 0.0), ("x", None, -0.0), (None, None, None)], "a string, b string, c double")
     assert rows.select(*quality.row_fingerprint(rows.columns)).distinct().count() == rows.distinct().count() == 3
+
+
+def test_latest_rows_are_not_sorted_before_they_are_dealt_out(spark):
+    rows = spark.createDataFrame([(1, "a", 2), (1, "b", 3), (None, "c", 1)], "k long, v string, t long")
+    latest = latest_per_key(rows, ["k"], ["t"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.split("Exchange", 1)[1]
+    assert sorted(map(tuple, latest.collect()), key=repr) == [(1, "b", 3), (None, "c", 1)]
