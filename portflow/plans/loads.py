@@ -129,7 +129,8 @@ class RestartableCrossingsLoad:
             good, names = F.col("reason").isNull(), [f.name for f in CROSSINGS_FIELDS]
             for rows, path in ((typed.where(good).select("line_no", *names, "file_name"), self.target),
                                (typed.where(~good).select("line_no", "reason", "raw", "file_name"), self.quarantine)):
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                # Rows of one file are brought together first; otherwise every task would write a small file of its own for each.
+                (rows.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("file_name").parquet(path))
             counts = typed.groupBy("file_name").agg(F.count(F.when(good, 1)).alias("n_rows"))
             listed = self.spark.createDataFrame([(f,) for f in file_names], "file_name string")

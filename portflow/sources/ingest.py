@@ -74,18 +74,14 @@ def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
     if kind == "text":
         return raw, F.lit(True)
     if kind == "bigint":
-        value = raw.try_cast("bigint")
-        ok = raw.isNull() | (raw.rlike(INTEGER_PATTERN) & value.isNotNull())
-        return F.when(ok, value), ok
-    if kind == "bigint_zero_fraction":
-        value = F.regexp_extract(raw, "^([+-]?[0-9]+)", 1).try_cast("bigint")
-        ok = raw.isNull() | (raw.rlike(INTEGER_WITH_ZERO_FRACTION) & value.isNotNull())
-        return F.when(ok, value), ok
-    if kind == "double":
-        value = raw.try_cast("double")
-        ok = raw.isNull() | (raw.rlike(DECIMAL_PATTERN) & value.isNotNull())
-        return F.when(ok, value), ok
-    raise ValueError(kind)
+        value = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
+    elif kind == "bigint_zero_fraction":
+        value = F.when(raw.rlike(INTEGER_WITH_ZERO_FRACTION), F.regexp_extract(raw, "^([+-]?[0-9]+)", 1).try_cast("bigint"))
+    elif kind == "double":
+        value = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
+    else:
+        raise ValueError(kind)
+    return value, raw.isNull() | value.isNotNull()
 
 
 def check_headers(headers: DataFrame, dataset: str, required: list[str]) -> None:
@@ -112,18 +108,16 @@ def typed_records(classified: DataFrame, dataset: str, fields: list[Field],
     recs = classified.where((dataset_of("file_name") == dataset) & F.col("kind").isin("good", "ragged"))
     if normalized_names:
         recs = recs.withColumn("header", F.transform("header", lambda h: F.lower(F.regexp_replace(h, " ", "_"))))
-    cols, checks = [], []
-    for f in fields:
-        name = normalize_header(f.header) if normalized_names else f.header
-        pos = F.array_position("header", F.lit(name))
-        raw = missing_to_null(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))))
-        value, ok = _typed(raw, f.kind)
-        cols.append(value.alias(f.name))
-        checks.append((f.name, ok))
+    # Known values, raw fields and typed ones are columns in turn, so that none is worked out anew wherever it is used.
+    recs = recs.withColumn("_known", F.transform("fields", missing_to_null))
+    place = {f.name: F.array_position("header", F.lit(normalize_header(f.header) if normalized_names else f.header)) for f in fields}
+    recs = recs.select("file_name", "line_no", "kind", "text", *[F.get("_known", p.cast("int") - 1).alias(f"_raw_{name}") for name, p in place.items()])
+    typed = {f.name: _typed(F.col(f"_raw_{f.name}"), f.kind) for f in fields}
+    recs = recs.select("*", *[value.alias(name) for name, (value, _) in typed.items()], *[ok.alias(f"_ok_{name}") for name, (_, ok) in typed.items()])
     reason = F.when(F.col("kind") == "ragged", "ragged")
-    for name, ok in checks:
-        reason = reason.when(~ok, f"bad_{name}")
-    return recs.select("file_name", "line_no", *cols, reason.alias("reason"), F.col("text").alias("raw"))
+    for name in typed:
+        reason = reason.when(~F.col(f"_ok_{name}"), f"bad_{name}")
+    return recs.select("file_name", "line_no", *typed, reason.alias("reason"), F.col("text").alias("raw"))
 
 
 @dataclass

@@ -1,3 +1,5 @@
+from glob import glob
+
 from pyspark.sql import functions as F
 
 from portflow.plans import feeds
@@ -28,3 +30,13 @@ def test_restartable_load_resumes_without_loss_or_doubling(spark, scratch_dir):
     report = {r.file_name: r.n_rows for r in job.report(files).collect()}
     counts = {r.file_name: r["count"] for r in expected.groupBy("file_name").count().collect()}
     assert report == counts
+
+
+def test_a_loaded_file_is_not_scattered_over_small_ones(spark, scratch_dir):
+    header = "Port Name,State,Port Code,Border,Date,Measure,Value,Latitude,Longitude,Point"
+    made_up = [(f"crossings.{f}.csv", i + 1, header if i == 0 else f"Ash,Orrin,{i},Northern Border,Jan 2024,Trucks,{i},1.0,2.0,") for f in range(6) for i in range(41)]
+    lines = spark.createDataFrame(made_up, "file_name string, line_no long, line string").repartition(8)
+    job = RestartableCrossingsLoad(spark, f"{scratch_dir}/store")
+    job.load_files(lines, [f"crossings.{f}.csv" for f in range(6)])
+    assert job.rows().count() == 6 * 40
+    assert len(glob(f"{job.target}/file_name=*/*.parquet")) == 6
