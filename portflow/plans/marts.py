@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,17 +67,19 @@ def port_tonnage(ports: DataFrame, crossings: DataFrame, strict: bool = False) -
     return banded.distinct()
 
 
-def port_monthly_traffic(crossings: DataFrame) -> DataFrame:
+def port_monthly_traffic(crossings: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Sum of ``value`` per exact port name, code, parsed month and measure.
 
     NULL keys form groups of their own and an all-NULL group sums to NULL;
-    every delivered row counts, repeats and revisions included.
+    every delivered row counts, repeats and revisions included. ``dealt_by`` names
+    further columns that are equal within each group; rows already dealt out by them,
+    or by them and the port, are summed without another shuffle.
     """
     return (crossings
-            .groupBy(F.col("port_name"), F.col("port_code"),
+            .groupBy(*dealt_by, F.col("port_name"), F.col("port_code"),
                      parse_month("date").alias("month_year"),
                      F.col("measure").alias("cargo_type"))
-            .agg(F.sum("value").cast("bigint").alias("monthly_count")))
+            .agg(F.sum("value").cast("bigint").alias("monthly_count")).drop(*dealt_by))
 
 
 def port_description(crossings: DataFrame, ports: DataFrame, dedupe: bool = False) -> DataFrame:
