@@ -11,7 +11,7 @@ from portflow.sources.feed import dataset_of
 from portflow.sources.fetch import fetch_sources, manifest_paths, read_landed_lines
 from portflow.sources.ingest import CROSSINGS_FIELDS, loadable, prepare_dataset, unloadable
 from portflow.sources.releases import Releases, source_label
-from portflow.session import read_if_present, read_table, store_dir
+from portflow.session import read_if_present, read_table, store_dir, work_dir
 
 DATASETS = ["crossings", "ports"]
 DONE_SCHEMA = "file_name string, n_rows long"
@@ -24,14 +24,17 @@ def refresh_release(spark: SparkSession, manifest: DataFrame, landing_root: str,
     A release holds staged tables ``crossings`` and ``ports``, the three reporting
     tables, and per dataset its typed snapshot, the records that couldn't be typed
     and those with text over the staging limit. It becomes current only when all
-    tables are written. Sources that already have a release add none.
+    tables are written. Sources that already have a release add none. Landed lines are
+    numbered once and stored as columns, since every later step reads some of them.
     """
     report = fetch_sources(manifest, landing_root)
     paths = manifest_paths(report)
     expected = {r.file_name for r in manifest.select("file_name").collect()}
     if set(paths) != expected:
         raise RuntimeError(f"files not landed: {sorted(expected - set(paths))}")
-    lines = read_landed_lines(spark, paths)
+    stored = f"{work_dir(spark, 'refresh_release')}/lines"
+    read_landed_lines(spark, paths).write.parquet(stored)
+    lines = spark.read.schema("file_name string, line_no long, line string").parquet(stored)
     source = source_label(lines)
     made = releases.made_from(source)
     if made is not None:

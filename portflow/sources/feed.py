@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portflow.session import checkpoint_root
+
 BLOCK_LINES = 65536
 
 BOM = "﻿"
@@ -124,21 +126,33 @@ def spanning_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     return turns.withColumn("end", following).where(F.col("now") == 1).select("file_name", F.col("line_no").alias("start"), "end")
 
 
+# A row (a file name and two line numbers) takes about 100 bytes.
+MAX_BROADCAST_LINES = 500_000
+GLUED_LINES = 50_000
+
+
 def assemble_records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Glue physical lines into CSV records.
 
     Output: ``file_name``, ``line_no`` (first physical line of the record) and
-    ``text`` (its lines joined by newlines, carriage returns removed).
+    ``text`` (its lines joined by newlines, carriage returns removed). Lines of
+    records that span lines are looked up first. They are few as a rule, and then
+    they are broadcast, so that no other line is shuffled.
     """
+    checkpoint_root(feed_lines.sparkSession)
     lines = clean_lines(feed_lines).select("file_name", "line_no", "text")
     spans = spanning_records(lines, block_lines)
     last = feed_lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
     parts = (spans.join(last, "file_name")
              .select("file_name", F.col("start").alias("_rec"),
-                     F.explode(F.sequence("start", F.coalesce("end", "_last"))).alias("line_no")))
+                     F.explode(F.sequence("start", F.coalesce("end", "_last"))).alias("line_no")).checkpoint())
+    n_parts = parts.count()
+    if n_parts <= MAX_BROADCAST_LINES:
+        parts = F.broadcast(parts)
     placed = lines.join(parts, ["file_name", "line_no"], "left")
     single = placed.where(F.col("_rec").isNull()).select("file_name", "line_no", "text")
-    glued = (placed.where(F.col("_rec").isNotNull()).groupBy("file_name", "_rec")
+    # Few lines go to few tasks, or a written result would get many tiny files beside its large ones.
+    glued = (placed.where(F.col("_rec").isNotNull()).repartition(1 + n_parts // GLUED_LINES, "file_name", "_rec").groupBy("file_name", "_rec")
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
              .select("file_name", F.col("_rec").alias("line_no"),
                      F.concat_ws("\n", F.transform("_parts", lambda p: p["text"])).alias("text")))

@@ -102,8 +102,9 @@ def read_landed_lines(spark, paths: dict[str, str]) -> DataFrame:
                    F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_root(spark)
     blocks = blocks.select("file_name", "_block", "_first",
-                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")).checkpoint()
     if blocks.count() <= MAX_BROADCAST_SPLITS:
         blocks = F.broadcast(blocks)
     numbered = raw.join(blocks, ["file_name", "_block"])
